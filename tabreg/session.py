@@ -47,3 +47,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for one run of a job (nothing is written yet)."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `tabreg` importable in Python workers of this session.
+
+    On a cluster the package is expected to be installed on the executors
+    (or passed with --py-files). A local session gets a zip of the package
+    added with `addPyFile`, once per SparkContext.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tabreg_shipped", False):
+        return
+    if sc.master.startswith("local"):
+        import os
+        import zipfile
+
+        import tabreg
+
+        root = os.path.dirname(os.path.abspath(tabreg.__file__))
+        folder = checkpoint_root(spark)
+        if folder.startswith("file:"):
+            folder = folder[len("file:"):]
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"tabreg-{uuid.uuid4().hex[:8]}.zip")
+        with zipfile.ZipFile(path, "w") as z:
+            for base, _, files in os.walk(root):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(base, f)
+                        z.write(full, os.path.relpath(full, os.path.dirname(root)))
+        sc.addPyFile(path)
+    sc._tabreg_shipped = True
