@@ -125,8 +125,9 @@ def resolve(brackets: dict, key_of: dict, counts: dict, rows, truncated: bool):
     return found, pending
 
 
-def narrow(df: DataFrame, key, lo: float, hi: float, n: int, accuracy: int):
-    """A tighter bracket from an approximate pass over the bracketed rows only."""
+def narrow(df: DataFrame, key, lo: float, hi: float, n: int, accuracy: int, max_candidates: int = MAX_CANDIDATES):
+    """A tighter bracket from an approximate pass over the bracketed rows only
+    (the bracket itself when it already holds few enough rows)."""
     c, q = key
     x = F.col(f"`{c}`")
     a, b, _ = positions(n, q)
@@ -135,6 +136,8 @@ def narrow(df: DataFrame, key, lo: float, hi: float, n: int, accuracy: int):
         F.count(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), 1)).alias("inside"),
     ).collect()[0]
     below, inside = int(r["below"]), int(r["inside"])
+    if inside <= max_candidates:
+        return lo, hi
     margin = 2.0 / accuracy
     p_lo = max(0.0, (a - below) / max(inside, 1) - margin)
     p_hi = min(1.0, (b - below + 1) / max(inside, 1) + margin)
@@ -150,9 +153,9 @@ def finish(df: DataFrame, pending: dict, counts: dict, accuracy: int = ACCURACY,
     while pending:
         brackets = {}
         for key, (lo, hi, wide) in pending.items():
-            brackets[key] = narrow(df, key, lo, hi, counts[key[0]], accuracy) if wide else (lo, hi)
+            brackets[key] = narrow(df, key, lo, hi, counts[key[0]], accuracy, max_candidates) if wide else (lo, hi)
         key_of = {k: i for i, k in enumerate(brackets)}
-        rows, truncated = count_entries(df, bracket_entries(brackets, key_of), max_candidates)
+        rows, truncated = count_entries(df, bracket_entries(brackets, key_of), max_candidates * len(brackets))
         got, pending = resolve(brackets, key_of, counts, rows, truncated)
         found.update(got)
         rounds += 1
@@ -175,7 +178,7 @@ def exact_quantiles(
     key_of = {k: i for i, k in enumerate(brackets)}
     result = {(c, q): None for c in columns for q in probs}
     if brackets:
-        rows, truncated = count_entries(df, bracket_entries(brackets, key_of), max_candidates)
+        rows, truncated = count_entries(df, bracket_entries(brackets, key_of), max_candidates * len(brackets))
         found, pending = resolve(brackets, key_of, counts, rows, truncated)
         result.update(found)
         result.update(finish(df, pending, counts, accuracy, max_candidates))
