@@ -46,41 +46,40 @@ class Moments:
         return Moments(self.n + other.n, self.s + other.s, self.S + other.S, self.shift)
 
 
-def moment_table(
-    state,
-    df: DataFrame,
-    label: Column,
-    y_shift: float = 0.0,
-    group: Column | None = None,
-) -> DataFrame:
-    """Moments of [prepared features, label] over `df`, by `group` if given,
-    as rows (_g, i, j, v) with i <= j; index -1 is the constant 1, 0..d-1 the
+def indexed_frame(state, df: DataFrame, label: Column, group: Column | None = None, keep: Sequence[Column] = ()) -> DataFrame:
+    """_g (group or 0), _y, the prepared numerics _x* and category positions _k*."""
+    return df.select(
+        *keep,
+        (group.cast("int") if group is not None else F.lit(0)).alias("_g"),
+        label.cast("double").alias("_y"),
+        *state.indexed_columns(df),
+    )
+
+
+def moment_table(state, frame: DataFrame, y_shift: float = 0.0) -> DataFrame:
+    """Moments of [prepared features, label] by _g over an `indexed_frame`, as
+    rows (_g, i, j, v) with i <= j; index -1 is the constant 1, 0..d-1 the
     features and d the label.
 
-    Spark prepares every row (fills, scaling, the fold, and each categorical
-    value's indicator position from a literal map), then each task adds up
-    its rows' cross-products with NumPy: one matrix product for the dense
-    block (constant, numerics, label) and `bincount`s for the indicator
-    pairs, whose cost is fixed per row however wide the vocabularies are.
-    A task emits one row per non-zero sum, and a grouped sum over
-    (_g, i, j) combines the tasks. Nothing row-sized leaves a task.
+    Each task adds up its rows' cross-products with NumPy: one matrix product
+    per group for the dense block (constant, numerics, label) and one
+    `bincount` each for the numeric-by-indicator and indicator-by-indicator
+    blocks, whose cost per row is fixed however wide the vocabularies are.
+    A task emits one row per non-zero sum and a grouped sum over (_g, i, j)
+    combines the tasks; nothing row-sized leaves a task.
     """
     d = state.n_features
-    shifts = state.shifts()
+    shifts = np.array(state.shifts()[: len(state.numeric)], dtype=float)
     p = len(state.numeric)
-    dense = [state.numeric_expr(df, s) - F.lit(float(shifts[i])) for i, s in enumerate(state.numeric)]
-    dense.append(label.cast("double") - F.lit(float(y_shift)))
-    cats = [state.index_expr(s, off) for s, off in zip(state.categorical, state.category_offsets())]
-    base = df.select(
-        (group.cast("int") if group is not None else F.lit(0)).alias("_g"),
-        *[e.alias(f"_u{k}") for k, e in enumerate(dense)],
-        *[F.coalesce(c, F.lit(-1)).cast("int").alias(f"_c{k}") for k, c in enumerate(cats)],
-    )
-    # dense positions in the output convention: constant, numerics, label
+    offsets = np.array(state.category_offsets(), dtype=np.int64)
+    q = len(offsets)
     dense_pos = np.array([-1] + list(range(p)) + [d], dtype=np.int64)
     n_dense = len(dense_pos)
-    n_cat = len(cats)
     width = d + 2  # output index + 1 in 0..d+1
+    names = frame.columns
+    gi, yi = names.index("_g"), names.index("_y")
+    xi = [names.index(f"_x{i}") for i in range(p)]
+    ki = [names.index(f"_k{j}") for j in range(q)]
 
     def partial_sums(batches):
         import pyarrow as pa
@@ -89,38 +88,43 @@ def moment_table(
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            g_all = batch.column(0).to_numpy(zero_copy_only=False)
-            U_all = np.column_stack(
-                [np.ones(batch.num_rows)] + [batch.column(1 + k).to_numpy(zero_copy_only=False).astype(float) for k in range(n_dense - 1)]
-            )
-            C_all = (
-                np.column_stack([batch.column(n_dense + k).to_numpy(zero_copy_only=False) for k in range(n_cat)]).astype(np.int64) + 1
-                if n_cat
-                else np.zeros((batch.num_rows, 0), dtype=np.int64)
-            )
-            for g in np.unique(g_all):
-                sel = g_all == g
-                U, C = U_all[sel], C_all[sel]
-                S = acc.setdefault(int(g), np.zeros(width * width))
-                D = U.T @ U
-                S[((dense_pos + 1)[:, None] * width + (dense_pos + 1)[None, :]).ravel()] += D.ravel()
-                for k in range(n_cat):
-                    ck = C[:, k]
-                    live = ck > 0
-                    for a in range(n_dense):
-                        col = np.bincount(ck[live], weights=U[live, a], minlength=width)
-                        S[(dense_pos[a] + 1) * width + np.arange(width)] += col
-                        S[np.arange(width) * width + (dense_pos[a] + 1)] += col
-                    for k2 in range(n_cat):
-                        c2 = C[:, k2]
-                        both = live & (c2 > 0)
-                        S += np.bincount(ck[both] * width + c2[both], minlength=width * width)
+            col = lambda i: batch.column(i).to_numpy(zero_copy_only=False)
+            g_all = col(gi).astype(np.int64)
+            U = np.empty((batch.num_rows, n_dense))
+            U[:, 0] = 1.0
+            for a, i in enumerate(xi):
+                U[:, 1 + a] = col(i).astype(float) - shifts[a]
+            U[:, -1] = col(yi).astype(float) - y_shift
+            if q:
+                K = np.column_stack([col(i) for i in ki]).astype(np.int64)
+                live = K >= 0
+                T = np.where(live, K + offsets[None, :] + 1, 0)  # output index + 1, 0 when unseen
+            groups, g_idx = np.unique(g_all, return_inverse=True)
+            G = len(groups)
+            S = np.zeros((G, width, width))
+            for gk in range(G):
+                sel = g_idx == gk
+                Ug = U[sel]
+                S[gk][np.ix_(dense_pos + 1, dense_pos + 1)] += Ug.T @ Ug
+            if q:
+                base = g_idx[:, None] * width
+                keys = (base + T)[live]
+                for a in range(n_dense):
+                    w = np.broadcast_to(U[:, a : a + 1], T.shape)[live]
+                    col_sums = np.bincount(keys, weights=w, minlength=G * width).reshape(G, width)
+                    S[:, dense_pos[a] + 1, :] += col_sums
+                    S[:, :, dense_pos[a] + 1] += col_sums
+                pair_keys = []
+                for x in range(q):
+                    for y in range(q):
+                        both = live[:, x] & live[:, y]
+                        pair_keys.append((g_idx[both] * width + T[both, x]) * width + T[both, y])
+                S += np.bincount(np.concatenate(pair_keys), minlength=G * width * width).reshape(G, width, width)
+            for gk, g in enumerate(groups):
+                acc[int(g)] = acc.get(int(g), 0) + S[gk]
         gs, iis, jjs, vs = [], [], [], []
-        for g, S in acc.items():
-            M = S.reshape(width, width)
-            # dense-by-categorical entries were added to both halves; cat-by-cat
-            # pairs were counted in both orders; dense-by-dense is symmetric.
-            iu, ju = np.triu_indices(width)
+        iu, ju = np.triu_indices(width)
+        for g, M in acc.items():
             vals = M[iu, ju]
             nz = vals != 0.0
             gs.append(np.full(int(nz.sum()), g, dtype=np.int32))
@@ -133,7 +137,7 @@ def moment_table(
                 names=["_g", "i", "j", "v"],
             )
 
-    partial = base.mapInArrow(partial_sums, "_g int, i int, j int, v double")
+    partial = frame.mapInArrow(partial_sums, "_g int, i int, j int, v double")
     return partial.groupBy("_g", "i", "j").agg(F.sum("v").alias("v"))
 
 
@@ -146,7 +150,10 @@ def moment_sums(
 ) -> dict:
     """Collected moments ({group key: Moments}; key None when ungrouped)."""
     d = state.n_features
-    sums = moment_table(state, df, label, y_shift, group)
+    prepared = "_g" in df.columns and "_y" in df.columns
+    frame = df if prepared else indexed_frame(state, df, label, group)
+    grouped = prepared or group is not None
+    sums = moment_table(state, frame, y_shift)
     shift = np.array(list(state.shifts()) + [y_shift], dtype=float)
     acc: dict = {}
     for r in sums.collect():
@@ -164,7 +171,7 @@ def moment_sums(
                 acc[g][2][j, i] += v
     out = {}
     for g, (n, s_, S_) in acc.items():
-        out[g if group is not None else None] = Moments(float(n), s_, S_, shift)
+        out[g if grouped else None] = Moments(float(n), s_, S_, shift)
     return out
 
 
@@ -274,6 +281,31 @@ def lasso_objective(m: Moments, b: float, w: np.ndarray, alpha: float) -> float:
     return 0.5 * sse_over_n + alpha * float(np.sum(np.abs(w)))
 
 
+def indexed_prediction(models: dict, state, fold: Column) -> Column:
+    """Each row's prediction by the model of its fold, over an `indexed_frame`.
+
+    Coefficients sit in literal arrays indexed by fold (and by category
+    position for indicators), so a row costs a few array reads, whatever the
+    number of folds or categories."""
+    keys = sorted(models)
+    k = len(keys)
+    pos = F.coalesce(
+        F.element_at(F.create_map(*[x for f in keys for x in (F.lit(f), F.lit(i))]), fold), F.lit(0)
+    ) if keys != list(range(1, k + 1)) else fold - 1
+    def arr(vals):
+        return F.array(*[F.lit(float(v)) for v in vals])
+    acc = F.element_at(arr([models[f].intercept for f in keys]), pos + 1)
+    p = len(state.numeric)
+    for i in range(p):
+        acc = acc + F.col(f"_x{i}") * F.element_at(arr([models[f].coef[i] for f in keys]), pos + 1)
+    for j, (s, off) in enumerate(zip(state.categorical, state.category_offsets())):
+        v = len(s.vocabulary)
+        table = [models[f].coef[off + t] for f in keys for t in range(v)]
+        kcol = F.col(f"_k{j}")
+        acc = acc + F.when(kcol >= 0, F.element_at(arr(table), pos * v + kcol + 1)).otherwise(F.lit(0.0))
+    return acc
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 

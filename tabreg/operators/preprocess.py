@@ -144,6 +144,15 @@ class PreparedState:
         """Layout position of the row's indicator for column `s`; null when unseen."""
         return lookup(self.category_expr(s), {v: offset + j for j, v in enumerate(s.vocabulary)}, None)
 
+    def indexed_columns(self, df: DataFrame) -> list[Column]:
+        """Compact prepared row: numeric values `_x<i>`, then each categorical
+        column's vocabulary position `_k<j>` (-1 when unseen)."""
+        self._check_columns(df)
+        cols = [self.numeric_expr(df, s).alias(f"_x{i}") for i, s in enumerate(self.numeric)]
+        for j, s in enumerate(self.categorical):
+            cols.append(F.coalesce(self.index_expr(s, 0), F.lit(-1)).cast("int").alias(f"_k{j}"))
+        return cols
+
     def feature_exprs(self, df: DataFrame) -> list[Column]:
         """Prepared features in layout order, as double columns."""
         self._check_columns(df)
@@ -223,7 +232,7 @@ class FeaturePreprocessor:
         impute_strategy: str = "median",
         approximate_median: bool = False,
         max_categories: int = MAX_CATEGORIES,
-        accuracy: int = ACCURACY,
+        accuracy: int = 1000,
     ):
         if impute_strategy not in STRATEGIES:
             raise ValueError(f"unknown impute strategy {impute_strategy!r}; supported: {list(STRATEGIES)}")
@@ -264,10 +273,7 @@ class FeaturePreprocessor:
             if self.impute_strategy == "median" and self.approximate_median:
                 first.append(F.percentile_approx(x, 0.5, self.accuracy).alias(f"_amed{i}"))
         for i, c in enumerate(cat):
-            first += [
-                F.count(F.col(f"`{c}`")).alias(f"_ccount{i}"),
-                F.approx_count_distinct(F.col(f"`{c}`"), 0.02).alias(f"_cdistinct{i}"),
-            ]
+            first.append(F.count(F.col(f"`{c}`")).alias(f"_ccount{i}"))
         if exact_median and num:
             first += Q.bracket_aggs(num, [0.5], self.accuracy)
         stats = frame.agg(*first).collect()[0].asDict()
@@ -276,12 +282,6 @@ class FeaturePreprocessor:
         empty = [c for c in num if counts[c] == 0] + [c for i, c in enumerate(cat) if stats[f"_ccount{i}"] == 0]
         if empty:
             raise ValueError(f"feature column(s) {empty} have no present training value")
-        wide = [c for i, c in enumerate(cat) if stats[f"_cdistinct{i}"] > self.max_categories * 1.1]
-        if wide:
-            raise ValueError(
-                f"categorical column(s) {wide} have more than {self.max_categories} distinct values; "
-                "refusing to build their indicator columns"
-            )
 
         # Second job: category counts and median bracket counts together.
         entries, brackets, key_of = [], {}, {}
@@ -329,6 +329,7 @@ class FeaturePreprocessor:
         categorical = []
         if cat:
             if truncated:
+                check_cardinality(frame, cat, self.max_categories)
                 categorical = category_states(frame, cat, self.max_categories)
             else:
                 per: dict[int, list] = {i: [] for i in range(len(cat))}
@@ -369,6 +370,15 @@ def most_frequent_numeric(frame: DataFrame, columns: Sequence[str]) -> dict[str,
     return {c: rows[i] for i, c in enumerate(columns)}
 
 
+def check_cardinality(frame: DataFrame, columns: Sequence[str], cap: int) -> None:
+    """Raise, naming them, for string columns with more than `cap` distinct values.
+    Distinct values are counted in Spark; only one number per column is collected."""
+    counts = category_counts(frame, columns).groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()
+    wide = sorted(r["column"] for r in counts if r["n"] > cap)
+    if wide:
+        raise ValueError(f"categorical column(s) {wide} have more than {cap} distinct values; refusing to build their indicator columns")
+
+
 def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(k, column, value, cnt) for every present value of each string column."""
     items = [F.struct(F.lit(i).alias("k"), F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for i, c in enumerate(columns)]

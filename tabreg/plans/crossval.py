@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.folds import check_folds, hash_fold
 from tabreg.functions.metrics import check_metrics, evaluate
-from tabreg.operators.linear import LinearModel, Moments, _now, block_indices, moment_sums, solve
+from pyspark import StorageLevel
+
+from tabreg.operators.linear import LinearModel, Moments, _now, block_indices, indexed_frame, indexed_prediction, moment_sums, solve
 
 
 @dataclass
@@ -26,6 +28,12 @@ class CVResult:
     scored: DataFrame  # id, fold, label, prediction
     k: int
     metrics: list[str]
+    frame: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached prepared rows once the results are collected."""
+        if self.frame is not None:
+            self.frame.unpersist()
 
     def fold_table(self, with_rows: bool = False) -> DataFrame:
         t = evaluate(self.scored, "label", "prediction", self.metrics, group_by=["fold"], with_rows=with_rows)
@@ -61,7 +69,9 @@ def cross_validate_linear(
     created = _now()
     fold = fold_col if fold_col is not None else hash_fold(id_col, k, seed)
     y = F.col(f"`{label}`").cast("double")
-    per_fold = moment_sums(state, df, y, 0.0, group=fold)
+    # Prepared once and reused by both passes; lost blocks are recomputed from lineage.
+    frame = indexed_frame(state, df, y, fold, keep=[F.col(f"`{id_col}`").alias("id")]).persist(StorageLevel.MEMORY_AND_DISK)
+    per_fold = moment_sums(state, frame, y, 0.0)
     check_folds({int(f): int(m.n) for f, m in per_fold.items()}, k)
     total = None
     for m in per_fold.values():
@@ -74,14 +84,13 @@ def cross_validate_linear(
     created_final = _now()
     b, w = solve(total, kind, params, blocks)
     final = LinearModel(kind, dict(params or {}), b, list(map(float, w)), state.feature_names, int(total.n), created_final, _now())
-    frame = df.withColumn("_fold", fold)
     scored = frame.select(
-        F.col(f"`{id_col}`").alias("id"),
-        F.col("_fold").alias("fold"),
-        y.alias("label"),
-        fold_prediction(models, F.col("_fold"), state, frame).alias("prediction"),
+        "id",
+        F.col("_g").alias("fold"),
+        F.col("_y").alias("label"),
+        indexed_prediction(models, state, F.col("_g")).alias("prediction"),
     )
-    return CVResult(models, final, scored, k, names)
+    return CVResult(models, final, scored, k, names, frame)
 
 
 def fold_moments(state, df: DataFrame, label: str, fold: Column) -> dict[int, Moments]:

@@ -88,6 +88,7 @@ def run_training(spark: SparkSession, records: DataFrame, spec: TrainSpec, out_p
     state = preparation_for(spec, records).fit(rows, exclude=[spec.target_column, spec.id_column])
     cv = cross_validate(state, rows, spec)
     fold_rows = [r.asDict() for r in cv.fold_table().collect()]
+    cv.release()
     total = records.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     set_aside = int(total) - state.n_samples
     if set_aside:
