@@ -95,21 +95,40 @@ class Tree:
         return cls(d["f"], d["t"], d["l"], d["r"], d["v"], d["g"])
 
 
-def tree_values(tree: Tree, X: np.ndarray) -> np.ndarray:
-    """Leaf value of each row of the dense prepared matrix X (features by layout)."""
-    node = np.zeros(len(X), dtype=np.int64)
-    feat = np.array(tree.feature)
-    thr = np.array(tree.threshold)
-    left, right = np.array(tree.left), np.array(tree.right)
-    for _ in range(len(tree.feature)):
-        f = feat[node]
-        inner = f >= 0
-        if not inner.any():
-            break
-        idx = np.where(inner)[0]
-        go_left = X[idx, f[idx]] <= thr[node[idx]]
-        node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
-    return np.array(tree.value)[node]
+class Rows:
+    """A batch of compact prepared rows: numeric values and category positions."""
+
+    def __init__(self, layout: "Layout", num: np.ndarray, cat: np.ndarray):
+        self.layout, self.num, self.cat = layout, num, cat
+        self.n = len(num)
+
+    def feature(self, f: int, sel: np.ndarray) -> np.ndarray:
+        """Prepared value of layout feature f for the selected rows."""
+        p = self.layout.n_numeric
+        if f < p:
+            return self.num[sel, f]
+        k, v = self.layout.indicator(f)
+        return (self.cat[sel, k] == v).astype(float)
+
+
+def route(tree: Tree, rows: Rows) -> np.ndarray:
+    """Node reached by each row. Children are created after their parents,
+    so visiting nodes in creation order routes every row top-down."""
+    node = np.zeros(rows.n, dtype=np.int64)
+    for nd, f in enumerate(tree.feature):
+        if f < 0:
+            continue
+        sel = np.nonzero(node == nd)[0]
+        if len(sel) == 0:
+            continue
+        go_left = rows.feature(f, sel) <= tree.threshold[nd]
+        node[sel] = np.where(go_left, tree.left[nd], tree.right[nd])
+    return node
+
+
+def tree_values(tree: Tree, rows: Rows) -> np.ndarray:
+    """Leaf value of each row."""
+    return np.asarray(tree.value)[route(tree, rows)]
 
 
 @dataclass
@@ -122,16 +141,10 @@ class Layout:
     bin_values: list  # per numeric feature: sorted bin representative values
     n_features: int
 
-    def dense(self, num: np.ndarray, cat: np.ndarray) -> np.ndarray:
-        X = np.zeros((len(num), self.n_features))
-        if self.n_numeric:
-            X[:, : self.n_numeric] = num
-        rows = np.arange(len(num))
-        for k, off in enumerate(self.offsets):
-            c = cat[:, k]
-            ok = c >= 0
-            X[rows[ok], off + c[ok]] = 1.0
-        return X
+    def indicator(self, f: int) -> tuple[int, int]:
+        """(categorical column, vocabulary position) of indicator feature f."""
+        k = int(np.searchsorted(np.asarray(self.offsets), f, side="right")) - 1
+        return k, f - self.offsets[k]
 
 
 @dataclass
@@ -150,10 +163,10 @@ class BoostedTrees:
     def n_features(self) -> int:
         return len(self.feature_names)
 
-    def predict_matrix(self, X: np.ndarray) -> np.ndarray:
-        out = np.full(len(X), self.base)
+    def predict_rows(self, rows: "Rows") -> np.ndarray:
+        out = np.full(rows.n, self.base)
         for t in self.trees:
-            out += self.learning_rate * tree_values(t, X)
+            out += self.learning_rate * tree_values(t, rows)
         return out
 
     def importance(self) -> list[float]:
@@ -184,7 +197,7 @@ class BoostedTrees:
                     if q
                     else np.zeros((b.num_rows, 0), dtype=np.int64)
                 )
-                pred = model.predict_matrix(layout.dense(num, cat))
+                pred = model.predict_rows(Rows(layout, num, cat))
                 yield pa.RecordBatch.from_arrays([b.column(i) for i in range(n_keep)] + [pa.array(pred)], names=list(keep) + [out])
 
         fields = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep]
@@ -265,14 +278,18 @@ def _bin_index(values: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def _histogram_fn(models, layout: Layout, pending_trees: dict, current: dict, open_nodes: dict, lr: float, subsample: float, seed: int, tree_no: int):
+    """Task function: histograms of every open node of every model over the
+    task's rows, accumulated across batches and emitted once per task."""
     p, q = layout.n_numeric, len(layout.offsets)
     bins = layout.bin_values
     sizes = [len(b) for b in bins] + list(layout.vocab_sizes)
+    starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    width = int(starts[-1])
 
     def fn(batches):
         import pyarrow as pa
 
-        out = {k: [] for k in ("m", "node", "f", "b", "g", "n", "r2")}
+        acc = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -280,59 +297,58 @@ def _histogram_fn(models, layout: Layout, pending_trees: dict, current: dict, op
             fold, y, h = col(0), col(1).astype(float), col(2)
             num = np.column_stack([col(3 + i).astype(float) for i in range(p)]) if p else np.zeros((batch.num_rows, 0))
             cat = np.column_stack([col(3 + p + k) for k in range(q)]).astype(np.int64) if q else np.zeros((batch.num_rows, 0), dtype=np.int64)
-            X = layout.dense(num, cat)
-            B = [_bin_index(bins[i], num[:, i]) for i in range(p)] + [np.maximum(cat[:, k], 0) for k in range(q)]
+            rows_b = Rows(layout, num, cat)
+            B = np.column_stack(
+                [_bin_index(bins[i], num[:, i]) + starts[i] for i in range(p)] + [np.maximum(cat[:, k], 0) + starts[p + k] for k in range(q)]
+            )
             keep = np.ones(batch.num_rows, dtype=bool)
             if subsample < 1.0:
                 u = ((h.astype(np.uint64) * np.uint64(2654435761) + np.uint64(tree_no * 97 + seed)) % np.uint64(1 << 32)) / float(1 << 32)
                 keep = u < subsample
             for mi, m in enumerate(models):
-                rows = (fold != m) & keep if m != 0 else keep.copy()
-                if not rows.any():
+                use = (fold != m) & keep if m != 0 else keep
+                if not use.any() or not open_nodes[m]:
                     continue
                 F_m = col(3 + p + q + mi).astype(float)
                 for t in pending_trees[m]:
-                    F_m = F_m + lr * tree_values(t, X)
+                    F_m = F_m + lr * tree_values(t, rows_b)
                 r = y - F_m
-                tree = current[m]
-                node = np.zeros(batch.num_rows, dtype=np.int64)
-                feat, thr = np.array(tree.feature), np.array(tree.threshold)
-                left, right = np.array(tree.left), np.array(tree.right)
-                for _ in range(len(tree.feature)):
-                    f = feat[node]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    idx = np.where(inner)[0]
-                    go = X[idx, f[idx]] <= thr[node[idx]]
-                    node[idx] = np.where(go, left[node[idx]], right[node[idx]])
-                opened = np.array(open_nodes[m], dtype=np.int64)
-                slot = np.full(len(tree.feature), -1, dtype=np.int64)
+                node = route(current[m], rows_b)
+                opened = np.asarray(open_nodes[m], dtype=np.int64)
+                slot = np.full(len(current[m].feature), -1, dtype=np.int64)
                 slot[opened] = np.arange(len(opened))
-                s = slot[node]
-                sel = rows & (s >= 0)
+                s_all = slot[node]
+                sel = use & (s_all >= 0)
                 if not sel.any():
                     continue
-                s_sel, r_sel = s[sel], r[sel]
+                s_sel, r_sel = s_all[sel], r[sel]
                 n_open = len(opened)
-                tot_g = np.bincount(s_sel, weights=r_sel, minlength=n_open)
-                tot_n = np.bincount(s_sel, minlength=n_open)
-                tot_r2 = np.bincount(s_sel, weights=r_sel * r_sel, minlength=n_open)
-                for j in range(n_open):
-                    if tot_n[j]:
-                        out["m"].append(m); out["node"].append(int(opened[j])); out["f"].append(-1); out["b"].append(0)
-                        out["g"].append(tot_g[j]); out["n"].append(int(tot_n[j])); out["r2"].append(tot_r2[j])
-                for fi, size in enumerate(sizes):
-                    key = s_sel * size + B[fi][sel]
-                    g = np.bincount(key, weights=r_sel, minlength=n_open * size)
-                    n = np.bincount(key, minlength=n_open * size)
-                    nz = np.nonzero(n)[0]
-                    out["m"].extend([m] * len(nz)); out["node"].extend(opened[nz // size].tolist()); out["f"].extend([fi] * len(nz))
-                    out["b"].extend((nz % size).tolist()); out["g"].extend(g[nz].tolist()); out["n"].extend(n[nz].tolist()); out["r2"].extend([0.0] * len(nz))
-        if out["m"]:
+                if m not in acc:
+                    acc[m] = [np.zeros(n_open * width), np.zeros(n_open * width), np.zeros(n_open), np.zeros(n_open), np.zeros(n_open)]
+                a = acc[m]
+                a[2] += np.bincount(s_sel, weights=r_sel, minlength=n_open)
+                a[3] += np.bincount(s_sel, minlength=n_open)
+                a[4] += np.bincount(s_sel, weights=r_sel * r_sel, minlength=n_open)
+                keys = (s_sel[:, None] * width + B[sel]).ravel()
+                a[0] += np.bincount(keys, weights=np.repeat(r_sel, B.shape[1]), minlength=n_open * width)
+                a[1] += np.bincount(keys, minlength=n_open * width)
+        cols = {k: [] for k in ("m", "node", "f", "b", "g", "n", "r2")}
+        feat_of = np.repeat(np.arange(len(sizes)), sizes)
+        for m, (G, N, tg, tn, tr2) in acc.items():
+            opened = np.asarray(open_nodes[m], dtype=np.int64)
+            nz = np.nonzero(N)[0]
+            slot, flat = nz // width, nz % width
+            cols["m"].append(np.full(len(nz), m)); cols["node"].append(opened[slot]); cols["f"].append(feat_of[flat])
+            cols["b"].append(flat - starts[feat_of[flat]]); cols["g"].append(G[nz]); cols["n"].append(N[nz]); cols["r2"].append(np.zeros(len(nz)))
+            live = np.nonzero(tn)[0]
+            cols["m"].append(np.full(len(live), m)); cols["node"].append(opened[live]); cols["f"].append(np.full(len(live), -1))
+            cols["b"].append(np.zeros(len(live))); cols["g"].append(tg[live]); cols["n"].append(tn[live]); cols["r2"].append(tr2[live])
+        if cols["m"]:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["m"], pa.int32()), pa.array(out["node"], pa.int32()), pa.array(out["f"], pa.int32()), pa.array(out["b"], pa.int32()),
-                 pa.array(out["g"], pa.float64()), pa.array(out["n"], pa.int64()), pa.array(out["r2"], pa.float64())],
+                [pa.array(np.concatenate(cols["m"]).astype(np.int32)), pa.array(np.concatenate(cols["node"]).astype(np.int32)),
+                 pa.array(np.concatenate(cols["f"]).astype(np.int32)), pa.array(np.concatenate(cols["b"]).astype(np.int32)),
+                 pa.array(np.concatenate(cols["g"]).astype(float)), pa.array(np.concatenate(cols["n"]).astype(np.int64)),
+                 pa.array(np.concatenate(cols["r2"]).astype(float))],
                 names=["m", "node", "f", "b", "g", "n", "r2"],
             )
 
@@ -409,7 +425,11 @@ def grow(
     fcols = [F.lit(float(base[m])).alias(f"_F{mi}") for mi, m in enumerate(models)]
     version = 0
     current_table = table.select("_fold", "_y", "_h", *[f"_x{i}" for i in range(p)], *[f"_k{k}" for k in range(q)], *fcols)
-    current_table.write.parquet(f"{work}/v{version}")
+    n_rows = int(params.get("_rows") or current_table.count())
+    parallel = spark.sparkContext.defaultParallelism
+    # About a million rows per task on big tables; small ones still use every core.
+    parts = max(min(parallel, -(-n_rows // 10_000)), -(-n_rows // 1_000_000), 1)
+    current_table.repartition(parts).write.parquet(f"{work}/v{version}")
     current_table = spark.read.parquet(f"{work}/v{version}")
     n_parts = current_table.rdd.getNumPartitions()
     done = {m: [] for m in models}
@@ -515,12 +535,12 @@ def _refresh(spark, table, layout, models, pending, lr, path):
             col = lambda i: b.column(i).to_numpy(zero_copy_only=False)
             num = np.column_stack([col(3 + i).astype(float) for i in range(p)]) if p else np.zeros((b.num_rows, 0))
             cat = np.column_stack([col(3 + p + k) for k in range(q)]).astype(np.int64) if q else np.zeros((b.num_rows, 0), dtype=np.int64)
-            X = layout.dense(num, cat)
+            rows_b = Rows(layout, num, cat)
             arrays = [b.column(i) for i in range(3 + p + q)]
             for mi, m in enumerate(models):
                 F_m = col(3 + p + q + mi).astype(float)
                 for t in pending[m]:
-                    F_m = F_m + lr * tree_values(t, X)
+                    F_m = F_m + lr * tree_values(t, rows_b)
                 arrays.append(pa.array(F_m))
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
@@ -592,12 +612,11 @@ def _score_out_of_fold(state, rows, label, id_col, fold, ens, k):
             fold_v = col(1)
             num = np.column_stack([col(3 + i).astype(float) for i in range(p)]) if p else np.zeros((b.num_rows, 0))
             cat = np.column_stack([col(3 + p + j) for j in range(q)]).astype(np.int64) if q else np.zeros((b.num_rows, 0), dtype=np.int64)
-            X = layout.dense(num, cat)
             pred = np.zeros(b.num_rows)
             for f in range(1, k + 1):
                 sel = fold_v == f
                 if sel.any():
-                    pred[sel] = ens[f].predict_matrix(X[sel])
+                    pred[sel] = ens[f].predict_rows(Rows(layout, num[sel], cat[sel]))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), b.column(2), pa.array(pred)], names=["id", "fold", "label", "prediction"])
 
     idtype = rows.schema[id_col].dataType.simpleString()

@@ -265,6 +265,17 @@ def _lasso_cd(Cxx: np.ndarray, Cxy: np.ndarray, alpha: float, max_iter: int, tol
     return w
 
 
+def fold_sse(m: Moments, b: float, w: np.ndarray) -> float:
+    """Sum of squared errors of (b, w) over the rows the moments came from.
+
+    With z the shifted [x, y], the residual is v.z + c for v = [-w, 1] and
+    c = y_shift - b - w.x_shift, so the sum is v'Sv + 2c v's + n c^2."""
+    d = len(w)
+    v = np.concatenate([-np.asarray(w, dtype=float), [1.0]])
+    c = m.shift[d] - b - float(np.dot(w, m.shift[:d]))
+    return float(v @ m.S @ v + 2.0 * c * (v @ m.s) + m.n * c * c)
+
+
 def lasso_objective(m: Moments, b: float, w: np.ndarray, alpha: float) -> float:
     """(1/2n) sum (y - b - x.w)^2 + alpha |w|_1, from the moments."""
     d = len(w)

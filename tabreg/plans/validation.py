@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.folds import balanced_folds, check_folds, hash_fold, id_hash
 from tabreg.functions.metrics import evaluate
-from tabreg.operators.linear import LinearModel, block_indices, fit_linear, solve
+from tabreg.operators.linear import LinearModel, block_indices, fit_linear, fold_sse, solve
 from tabreg.operators.preprocess import FeaturePreprocessor
 from tabreg.plans.common import default_preparation, small_frame
 from tabreg.plans.crossval import cross_validate_linear, fold_moments, fold_prediction
@@ -102,17 +102,14 @@ def ridge_alpha_search(spark: SparkSession, folder: str, alphas=(0.01, 0.1, 1.0,
     for m in per_fold.values():
         total = m if total is None else total + m
     blocks = block_indices(state)
-    framed = rows.withColumn("_fold", fold)
-    y = F.col(TARGET)
-    aggs = []
-    for a_i, alpha in enumerate(alphas):
-        models = {}
-        for f in range(1, 6):
+    # Each fold's squared error follows from that fold's own moments, so no scoring pass is needed.
+    table = []
+    for f in range(1, 6):
+        row = {}
+        for a_i, alpha in enumerate(alphas):
             b, w = solve(total - per_fold[f], "ridge", {"alpha": alpha}, blocks)
-            models[f] = LinearModel("ridge", {"alpha": alpha}, b, list(map(float, w)), state.feature_names, 0)
-        e = y - fold_prediction(models, F.col("_fold"), state, framed)
-        aggs.append(F.sqrt(F.avg(e * e)).alias(f"rmse{a_i}"))
-    table = framed.groupBy("_fold").agg(*aggs).collect()
+            row[f"rmse{a_i}"] = math.sqrt(max(fold_sse(per_fold[f], b, w), 0.0) / per_fold[f].n)
+        table.append(row)
     out = []
     for a_i, alpha in enumerate(alphas):
         vals = [float(r[f"rmse{a_i}"]) for r in table]
