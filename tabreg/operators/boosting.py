@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.folds import check_folds, hash_fold, id_hash
 from tabreg.operators.linear import METADATA_SCHEMA, load_metadata, save_metadata
-from tabreg.session import run_folder, ship_package
+from tabreg.session import remove_own_folder, run_folder, ship_package
 
 PRESETS = {
     "gbdt": dict(n_estimators=100, learning_rate=0.1, max_depth=3, reg_lambda=0.0, gamma=0.0, min_samples_leaf=1, num_leaves=None, subsample=1.0),
@@ -482,7 +482,10 @@ def grow(
         if (t_no + 1) % refresh == 0 and t_no + 1 < n_trees:
             version += 1
             current_table = _refresh(spark, current_table, layout, models, pending, lr, f"{work}/v{version}")
+            # The new version is written in full, so the one it replaced is no longer read.
+            remove_own_folder(spark, f"{work}/v{version - 1}")
             pending = {m: [] for m in models}
+    remove_own_folder(spark, work)
     return done
 
 

@@ -79,3 +79,12 @@ def ship_package(spark: SparkSession) -> None:
                         z.write(full, os.path.relpath(full, os.path.dirname(root)))
         sc.addPyFile(path)
     sc._tabreg_shipped = True
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (never caller paths)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
