@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.folds import check_folds, hash_fold, id_hash
-from tabreg.operators.linear import METADATA_SCHEMA, load_metadata, save_metadata
+from tabreg.operators.linear import load_metadata, save_metadata
 from tabreg.session import remove_own_folder, run_folder, ship_package
 
 PRESETS = {
@@ -57,11 +57,7 @@ def resolve_params(kind: str, params: dict | None) -> dict:
     p = dict(params or {})
     if "min_child_samples" in p:
         out["min_samples_leaf"] = int(p.pop("min_child_samples"))
-    for k, v in p.items():
-        if k in ("random_state", "max_bin"):
-            out[k] = v
-        else:
-            out[k] = v
+    out.update(p)
     out["max_depth"] = int(out["max_depth"]) if out["max_depth"] is not None else -1
     return out
 

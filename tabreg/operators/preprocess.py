@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 from tabreg.functions.missing import present_double
 from tabreg.operators import quantiles as Q
-from tabreg.operators.quantiles import ACCURACY
 
 STRATEGIES = ("median", "mean", "most_frequent", "constant")
 MAX_CATEGORIES = 1000

@@ -41,15 +41,6 @@ class CVResult:
         return t.select(*lead, *self.metrics).orderBy("fold")
 
 
-def fold_prediction(models: dict[int, LinearModel], fold: Column, state, df: DataFrame) -> Column:
-    """CASE fold WHEN f THEN (model f's prediction) END."""
-    expr = None
-    for f, m in sorted(models.items()):
-        p = m.raw_prediction(state, df)
-        expr = F.when(fold == f, p) if expr is None else expr.when(fold == f, p)
-    return expr
-
-
 def cross_validate_linear(
     state,
     df: DataFrame,

@@ -21,7 +21,7 @@ from tabreg.operators.linear import LINEAR_KINDS
 from tabreg.operators.preprocess import FeaturePreprocessor, PreparedState
 from tabreg.operators.selection import feature_columns
 from tabreg.plans.bundle import Bundle, save_bundle
-from tabreg.plans.crossval import CVResult, cross_validate_linear, fold_prediction
+from tabreg.plans.crossval import CVResult, cross_validate_linear
 from tabreg.plans.spec import TrainSpec, spec_problems
 from tabreg.schema import FEATURES, TARGET
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.folds import balanced_folds, check_folds, hash_fold, id_hash
 from tabreg.functions.metrics import evaluate
-from tabreg.operators.linear import LinearModel, block_indices, fit_linear, fold_sse, solve
+from tabreg.operators.linear import block_indices, fit_linear, fold_sse, solve
 from tabreg.operators.preprocess import FeaturePreprocessor
 from tabreg.plans.common import default_preparation, small_frame
-from tabreg.plans.crossval import cross_validate_linear, fold_moments, fold_prediction
+from tabreg.plans.crossval import cross_validate_linear, fold_moments
 from tabreg.plans.training import cross_validate_refit
 from tabreg.schema import ID, TARGET
 from tabreg.sources.tables import labelled_records

@@ -1,11 +1,9 @@
 """End-to-end jobs on the shared test tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabreg.plans import jobs, modeling, orders, validation
 from tabreg.plans.common import default_preparation
-from tabreg.operators.preprocess import PreparedState
 
 # Published least-squares fold results of the order-revenue model at sf0.01.
 ORDER_FOLDS = {1: (2986, 0.743399), 2: (2993, 0.733524), 3: (2947, 0.743120), 4: (2866, 0.737920), 5: (2951, 0.738268)}
