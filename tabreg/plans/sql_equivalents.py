@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for reports whose result plain SQL can state.
+"""SQL equivalents (DuckDB dialect) of the reports whose result plain SQL can state.
 
 Each constant reads the tables as views under their own names
 (exam_records, exam_cases, score_requests) and returns the same rows as the
@@ -202,7 +202,7 @@ EMPTY_COLUMNS_SQL = empty_columns_sql(
     {"exam_records": [(c, c in _DOUBLES) for c in _ALL], "exam_cases": _CASE_COLUMNS, "score_requests": _REQUEST_COLUMNS}
 )
 
-REFERENCE_SQL = {
+SQL_EQUIVALENTS = {
     "select_features": SELECT_FEATURES_SQL,
     "scan_parquet": SCAN_PARQUET_SQL,
     "missing_percent": MISSING_PERCENT_SQL,

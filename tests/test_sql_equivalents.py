@@ -1,4 +1,4 @@
-"""Compare reports with their reference SQL run by DuckDB over the same tables."""
+"""Compare reports with their SQL equivalents run by DuckDB over the same tables."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tabreg.plans import exploration, preparation, quality, validation
-from tabreg.plans.reference_sql import REFERENCE_SQL
+from tabreg.plans.sql_equivalents import SQL_EQUIVALENTS
 
 JOBS = {
     "select_features": preparation.select_features,
@@ -62,8 +62,8 @@ def _duck(folder):
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, tables, name):
+def test_matches_sql_equivalents(spark, data_root, tables, name):
     folder = os.path.join(data_root, tables)
     got = sorted((tuple(_norm(v) for v in r) for r in JOBS[name](spark, folder).collect()), key=_key)
-    want = sorted((tuple(_norm(v) for v in r) for r in _duck(folder).execute(REFERENCE_SQL[name]).fetchall()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in _duck(folder).execute(SQL_EQUIVALENTS[name]).fetchall()), key=_key)
     assert got == want
