@@ -35,6 +35,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,8 @@ PRESETS = {
     "lightgbm": dict(n_estimators=100, learning_rate=0.1, max_depth=-1, reg_lambda=0.0, gamma=0.0, min_samples_leaf=20, num_leaves=31, subsample=1.0),
 }
 MAX_EXACT_BINS = 4096
+# Below a million rows per task, tasks hold at least this many rows.
+ROWS_PER_SMALL_TASK = 10_000
 
 
 def resolve_params(kind: str, params: dict | None) -> dict:
@@ -424,9 +427,10 @@ def grow(
     n_rows = int(params.get("_rows") or current_table.count())
     parallel = spark.sparkContext.defaultParallelism
     # About a million rows per task on big tables; small ones still use every core.
-    parts = max(min(parallel, -(-n_rows // 10_000)), -(-n_rows // 1_000_000), 1)
+    parts = max(min(parallel, -(-n_rows // ROWS_PER_SMALL_TASK)), -(-n_rows // 1_000_000), 1)
     current_table.repartition(parts).write.parquet(f"{work}/v{version}")
-    current_table = spark.read.parquet(f"{work}/v{version}")
+    # The written table cuts lineage; the cached copy only saves re-reading it each level.
+    current_table = spark.read.parquet(f"{work}/v{version}").persist(StorageLevel.MEMORY_AND_DISK)
     n_parts = current_table.rdd.getNumPartitions()
     done = {m: [] for m in models}
     pending = {m: [] for m in models}
@@ -477,10 +481,13 @@ def grow(
             pending[m].append(trees[m])
         if (t_no + 1) % refresh == 0 and t_no + 1 < n_trees:
             version += 1
+            previous = current_table
             current_table = _refresh(spark, current_table, layout, models, pending, lr, f"{work}/v{version}")
+            previous.unpersist()
             # The new version is written in full, so the one it replaced is no longer read.
             remove_own_folder(spark, f"{work}/v{version - 1}")
             pending = {m: [] for m in models}
+    current_table.unpersist()
     remove_own_folder(spark, work)
     return done
 
@@ -544,7 +551,7 @@ def _refresh(spark, table, layout, models, pending, lr, path):
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     table.mapInArrow(fn, schema).write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def boosting_table(state, df: DataFrame, label: str, id_col: str, fold) -> DataFrame:
