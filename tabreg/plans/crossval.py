@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions.folds import check_folds, hash_fold
+from tabreg.session import spread
 from tabreg.functions.metrics import check_metrics, evaluate
 from pyspark import StorageLevel
 
@@ -61,7 +62,7 @@ def cross_validate_linear(
     fold = fold_col if fold_col is not None else hash_fold(id_col, k, seed)
     y = F.col(f"`{label}`").cast("double")
     # Prepared once and reused by both passes; lost blocks are recomputed from lineage.
-    frame = indexed_frame(state, df, y, fold, keep=[F.col(f"`{id_col}`").alias("id")]).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = spread(indexed_frame(state, df, y, fold, keep=[F.col(f"`{id_col}`").alias("id")])).persist(StorageLevel.MEMORY_AND_DISK)
     per_fold = moment_sums(state, frame, y, 0.0)
     check_folds({int(f): int(m.n) for f, m in per_fold.items()}, k)
     total = None
