@@ -114,7 +114,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if parts:
             yield dict(zip(("window", "key", "start"), map(np.concatenate, zip(*parts))))
 
-    single = per_batch(docs.join(wanted, "key"), windows, "window long, key long, start int")
+    single = written(per_batch(docs.join(wanted, "key"), windows, "window long, key long, start int"), "single-windows")
     twice = written(single.groupBy("window").agg(F.count("*").alias("many")).where("many > 1").select("window"), "windows")
     rest = single.where("start >= 0").join(twice, "window").select("key", "start", (F.col("start") + 1).alias("end"))
     return full.union(rest)
