@@ -82,7 +82,7 @@ def similar_paragraphs(docs: DataFrame, places: DataFrame) -> DataFrame:
     pairs = places.join(bands, "band").where("exact <> a").select("a", F.col("exact").alias("b")).distinct()
     pairs = written(pairs, "paragraph-pairs")
     wanted = written(pairs.select(F.col("a").alias("exact")).union(pairs.select("b")).distinct(), "paragraphs-compared")
-    where = places.join(wanted, "exact").groupBy("exact").agg(F.min(F.struct("key", "n")).alias("at")).groupBy("at.key").agg(F.collect_list("at.n").alias("n"))
+    where = places.groupBy("exact").agg(F.min(F.struct("key", "n")).alias("at")).join(wanted, "exact").groupBy("at.key").agg(F.collect_list("at.n").alias("n"))
 
     def step(batch):
         exact, sets = [], []
