@@ -35,8 +35,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.folds import check_folds, hash_fold, id_hash
@@ -178,6 +179,20 @@ class BoostedTrees:
         total = imp.sum()
         return list(imp / total) if total > 0 else list(imp)
 
+    def raw_prediction(self, state, df: DataFrame) -> Column:
+        """The prediction straight from raw columns prepared by `state`, in batch and in streams."""
+        state.check_columns(df)
+        ship_package(df.sparkSession)
+        model, layout = self, layout_of(state, None)
+        p = layout.n_numeric
+
+        @F.pandas_udf("double")
+        def score(rows: pd.DataFrame) -> pd.Series:
+            values = rows.to_numpy(dtype=float)
+            return pd.Series(model.predict_rows(Rows(layout, values[:, :p], values[:, p:].astype(np.int64))))
+
+        return score(F.struct(*compact_columns(state, df)))
+
     def predict_frame(self, state, df: DataFrame, keep: Sequence[str], out: str = "prediction") -> DataFrame:
         """`keep` columns plus the prediction, trees evaluated per Arrow batch."""
         ship_package(df.sparkSession)

@@ -355,6 +355,7 @@ class LinearModel:
             raise ValueError(f"model expects {len(self.coef)} features, the preparation gives {state.n_features}")
         from tabreg.operators.preprocess import lookup
 
+        state.check_columns(df)
         acc = F.lit(float(self.intercept))
         for i, s in enumerate(state.numeric):
             if self.coef[i] != 0.0:

@@ -146,7 +146,7 @@ class PreparedState:
     def indexed_columns(self, df: DataFrame) -> list[Column]:
         """Compact prepared row: numeric values `_x<i>`, then each categorical
         column's vocabulary position `_k<j>` (-1 when unseen)."""
-        self._check_columns(df)
+        self.check_columns(df)
         cols = [self.numeric_expr(df, s).alias(f"_x{i}") for i, s in enumerate(self.numeric)]
         for j, s in enumerate(self.categorical):
             cols.append(F.coalesce(self.index_expr(s, 0), F.lit(-1)).cast("int").alias(f"_k{j}"))
@@ -154,14 +154,14 @@ class PreparedState:
 
     def feature_exprs(self, df: DataFrame) -> list[Column]:
         """Prepared features in layout order, as double columns."""
-        self._check_columns(df)
+        self.check_columns(df)
         exprs = [self.numeric_expr(df, s) for s in self.numeric]
         for s in self.categorical:
             v = self.category_expr(s)
             exprs.extend(F.when(v == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)) for cat in s.vocabulary)
         return exprs
 
-    def _check_columns(self, df: DataFrame) -> None:
+    def check_columns(self, df: DataFrame) -> None:
         need = [s.name for s in self.numeric] + [s.name for s in self.categorical]
         absent = [c for c in need if c not in df.columns]
         if absent:
@@ -268,7 +268,7 @@ class FeaturePreprocessor:
         first = [F.count(F.lit(1)).alias("_rows")]
         for i, c in enumerate(num):
             x = F.col(f"`{c}`")
-            first += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_mean{i}"), F.var_pop(x).alias(f"_var{i}")]
+            first += [F.count(x).alias(f"_n{i}"), F.avg(x).alias(f"_mean{i}"), F.var_pop(x).alias(f"_var{i}"), F.min(x).alias(f"_min{i}"), F.max(x).alias(f"_max{i}")]
             if self.impute_strategy == "median" and self.approximate_median:
                 first.append(F.percentile_approx(x, 0.5, self.accuracy).alias(f"_amed{i}"))
         for i, c in enumerate(cat):
@@ -320,6 +320,10 @@ class FeaturePreprocessor:
             n_p, mean_p, var_p = counts[c], float(stats[f"_mean{i}"]), float(stats[f"_var{i}"])
             m = n_rows - n_p
             fill = fills[c]
+            low, high = float(stats[f"_min{i}"]), float(stats[f"_max{i}"])
+            if low == high and (m == 0 or self.impute_strategy != "constant" or fill == low):
+                numeric.append(NumericState(c, fill if self.impute_strategy == "constant" else low, low, 1.0))  # a constant column scales to exactly 0
+                continue
             mean = (n_p * mean_p + m * fill) / n_rows
             m2 = n_p * var_p + (n_p * m / n_rows) * (mean_p - fill) ** 2
             std = math.sqrt(max(m2 / n_rows, 0.0))
@@ -369,6 +373,16 @@ def most_frequent_numeric(frame: DataFrame, columns: Sequence[str]) -> dict[str,
     return {c: rows[i] for i, c in enumerate(columns)}
 
 
+def most_frequent_categories(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """Most frequent present value per string column, ties to the smallest by code point; one row a column is collected."""
+    best = category_counts(frame, columns).groupBy("column").agg(F.min(F.struct((-F.col("cnt")).alias("neg"), "value")).alias("b"))
+    found = {r["column"]: r["b"]["value"] for r in best.collect()}
+    absent = [c for c in columns if c not in found]
+    if absent:
+        raise ValueError(f"feature column(s) {absent} have no present training value")
+    return found
+
+
 def check_cardinality(frame: DataFrame, columns: Sequence[str], cap: int) -> None:
     """Raise, naming them, for string columns with more than `cap` distinct values.
     Distinct values are counted in Spark; only one number per column is collected."""

@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.functions.folds import check_folds, hash_fold
-from tabreg.session import spread
+from tabreg.session import run_folder
 from tabreg.functions.metrics import check_metrics, evaluate
-from pyspark import StorageLevel
-
 from tabreg.operators.linear import LinearModel, Moments, _now, block_indices, indexed_frame, indexed_prediction, moment_sums, solve
 
 
@@ -29,12 +27,6 @@ class CVResult:
     scored: DataFrame  # id, fold, label, prediction
     k: int
     metrics: list[str]
-    frame: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached prepared rows once the results are collected."""
-        if self.frame is not None:
-            self.frame.unpersist()
 
     def fold_table(self, with_rows: bool = False) -> DataFrame:
         t = evaluate(self.scored, "label", "prediction", self.metrics, group_by=["fold"], with_rows=with_rows)
@@ -61,8 +53,11 @@ def cross_validate_linear(
     created = _now()
     fold = fold_col if fold_col is not None else hash_fold(id_col, k, seed)
     y = F.col(f"`{label}`").cast("double")
-    # Prepared once and reused by both passes; lost blocks are recomputed from lineage.
-    frame = spread(indexed_frame(state, df, y, fold, keep=[F.col(f"`{id_col}`").alias("id")])).persist(StorageLevel.MEMORY_AND_DISK)
+    # Prepared once and written, since both passes and later readers of the scores need it.
+    prepared = indexed_frame(state, df, y, fold, keep=[F.col(f"`{id_col}`").alias("id")])
+    path = run_folder(df.sparkSession, "folds")
+    prepared.write.parquet(path)
+    frame = df.sparkSession.read.schema(prepared.schema).parquet(path)
     per_fold = moment_sums(state, frame, y, 0.0)
     check_folds({int(f): int(m.n) for f, m in per_fold.items()}, k)
     total = None
@@ -82,7 +77,7 @@ def cross_validate_linear(
         F.col("_y").alias("label"),
         indexed_prediction(models, state, F.col("_g")).alias("prediction"),
     )
-    return CVResult(models, final, scored, k, names, frame)
+    return CVResult(models, final, scored, k, names)
 
 
 def fold_moments(state, df: DataFrame, label: str, fold: Column) -> dict[int, Moments]:

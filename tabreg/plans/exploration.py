@@ -145,5 +145,4 @@ def target_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = labelled(read_table(spark, folder, "exam_records"), TARGET)
     enc = TargetEncoder(CATEGORICAL_FEATURES, TARGET).fit(rows)
-    cases = read_table(spark, folder, "exam_cases")
-    return cases.select("id", *[e.alias(c) for c, e in zip(CATEGORICAL_FEATURES, enc.exprs(cases))])
+    return enc.encode(read_table(spark, folder, "exam_cases"), keep=["id"])

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tabreg.plans.bundle import Bundle, load_bundle, read_fold_table, save_bundle, write_fold_table, write_summary
 from tabreg.plans.common import exam_cases, small_frame
 from tabreg.plans.spec import TrainSpec
-from tabreg.plans.training import TrainResult, fold_frame, run_training
-from tabreg.schema import ID, TARGET
+from tabreg.plans.training import TrainResult, check_required, fold_frame, run_training
+from tabreg.schema import FEATURES, ID, TARGET
 from tabreg.session import run_folder
 from tabreg.sources.tables import read_table
 
@@ -24,6 +24,7 @@ DEFAULT_SPEC = TrainSpec()
 def train_default(spark: SparkSession, folder: str, out_path: str | None = None) -> TrainResult:
     """The default exam-score training run, saving its bundle to a new folder."""
     records = read_table(spark, folder, "exam_records")
+    check_required(records, FEATURES, TARGET)
     path = out_path or run_folder(spark, "train_job")
     return run_training(spark, records, DEFAULT_SPEC, path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.missing import present_double
-from tabreg.operators.preprocess import FeaturePreprocessor, detect_roles, literal_map
+from tabreg.operators.preprocess import FeaturePreprocessor, category_counts, detect_roles, literal_map, most_frequent_categories
 from tabreg.operators.selection import feature_columns, select_features as _select
 from tabreg.plans.common import default_preparation, exam_cases, small_frame
 from tabreg.schema import CATEGORICAL_FEATURES, ID, NUMERIC_FEATURES, TARGET
@@ -64,9 +64,8 @@ def impute_constant(spark: SparkSession, folder: str) -> DataFrame:
 def impute_category(spark: SparkSession, folder: str) -> DataFrame:
     """exam_cases categorical gaps filled with the most frequent training value."""
     rows = labelled_records(spark, folder)
-    state = FeaturePreprocessor([], CATEGORICAL_FEATURES).fit(rows)
-    cases = exam_cases(spark, folder)
-    return cases.select(ID, *[state.category_expr(s).alias(s.name) for s in state.categorical])
+    fills = most_frequent_categories(rows, CATEGORICAL_FEATURES)
+    return exam_cases(spark, folder).select(ID, *[F.coalesce(c, F.lit(fills[c])).alias(c) for c in CATEGORICAL_FEATURES])
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,22 +120,10 @@ def approx_median_filled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
-    """exam_cases categorical values outside the fitted vocabulary, with row counts."""
-    rows = labelled_records(spark, folder)
-    state = FeaturePreprocessor([], CATEGORICAL_FEATURES).fit(rows)
-    cases = exam_cases(spark, folder)
-    items = []
-    for s in state.categorical:
-        col = F.col(f"`{s.name}`")
-        seen = F.element_at(literal_map({v: True for v in s.vocabulary}), col)
-        items.append(F.struct(F.lit(s.name).alias("column"), F.when(col.isNotNull() & seen.isNull(), col).alias("value")))
-    return (
-        cases.select(F.explode(F.array(*items)).alias("e"))
-        .select("e.*")
-        .filter(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    """exam_cases categorical values that no labelled exam_records row has, with row counts."""
+    seen = category_counts(labelled_records(spark, folder), CATEGORICAL_FEATURES).select("column", "value")
+    found = category_counts(exam_cases(spark, folder), CATEGORICAL_FEATURES)
+    return found.join(seen, ["column", "value"], "left_anti").select("column", "value", F.col("cnt").alias("rows"))
 
 
 def category_cardinality_check(spark: SparkSession, folder: str, cap: int = 1000) -> DataFrame:

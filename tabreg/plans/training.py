@@ -23,7 +23,7 @@ from tabreg.operators.selection import feature_columns
 from tabreg.plans.bundle import Bundle, save_bundle
 from tabreg.plans.crossval import CVResult, cross_validate_linear
 from tabreg.plans.spec import TrainSpec, spec_problems
-from tabreg.schema import FEATURES, TARGET
+from tabreg.schema import TARGET
 
 log = logging.getLogger(__name__)
 
@@ -83,12 +83,11 @@ def run_training(spark: SparkSession, records: DataFrame, spec: TrainSpec, out_p
         raise ValueError(f"specification {spec.name!r} is invalid: {problems}")
     feats = feature_columns(records, spec.target_column, spec.id_column, spec.feature_columns)
     if spec.validate_schema:
-        check_required(records, FEATURES if spec.feature_columns is None else feats, spec.target_column)
+        check_required(records, feats, spec.target_column)
     rows = records.filter(~is_missing(records, spec.target_column))
     state = preparation_for(spec, records).fit(rows, exclude=[spec.target_column, spec.id_column])
     cv = cross_validate(state, rows, spec)
     fold_rows = [r.asDict() for r in cv.fold_table().collect()]
-    cv.release()
     total = records.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     set_aside = int(total) - state.n_samples
     if set_aside:

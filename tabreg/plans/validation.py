@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.functions.folds import balanced_folds, check_folds, hash_fold, id_hash
@@ -121,11 +121,23 @@ def ridge_alpha_search(spark: SparkSession, folder: str, alphas=(0.01, 0.1, 1.0,
     return small_frame(spark, [tuple(r) for r in out], "alpha double, mean_rmse double, std_rmse double, best boolean")
 
 
+def holdout_side(fraction: float = 0.2, seed: int = 42) -> Column:
+    """'holdout' for about `fraction` of the ids, chosen by hash, else 'train'."""
+    return F.when(id_hash(ID, seed) < F.lit(fraction * 2.0**32), F.lit("holdout")).otherwise(F.lit("train"))
+
+
+def holdout_split_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct ids of the two sides of the holdout split, and of both together."""
+    ids = labelled_records(spark, folder).groupBy(holdout_side().alias("split"), F.col(ID).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    sides = small_frame(spark, [("train",), ("holdout",)], "split string")
+    count = [F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_distinct("id").alias("ids")]
+    return sides.join(ids, "split", "left").groupBy("split").agg(*count).union(ids.select(F.lit("all").alias("split"), "id", "n").agg(F.lit("all"), *count))
+
+
 def holdout_evaluation(spark: SparkSession, folder: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Preparation and least squares fitted on the train part; metrics on both parts."""
     rows = labelled_records(spark, folder)
-    split = F.when(id_hash(ID, seed) < F.lit(int(fraction * 2**32)), F.lit("holdout")).otherwise(F.lit("train"))
-    framed = rows.withColumn("split", split)
+    framed = rows.withColumn("split", holdout_side(fraction, seed))
     train = framed.filter(F.col("split") == "train")
     state = FeaturePreprocessor().fit(train, exclude=[ID, TARGET, "split"])
     model = fit_linear(state, train, TARGET)

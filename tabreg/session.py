@@ -88,13 +88,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def spread(df):
-    """Round-robin `df` over the default parallelism when it has fewer
-    partitions (a small input stored as one split), so CPU-heavy steps use
-    every core. Inputs already split at least that finely are returned as is."""
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallel:
-        return df.repartition(parallel)
-    return df
