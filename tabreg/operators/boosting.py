@@ -1,30 +1,23 @@
 """Gradient-boosted regression trees as Spark jobs.
 
-The learner grows trees level by level (or best-leaf-first) from
-histograms. Each numeric feature is binned once by its exact distinct
-prepared values (quantile cut points when there are more than
-`max_exact_bins`), and each categorical column by its vocabulary, so the
-working table is compact: id, fold, label, numeric values, category
-indices and the running predictions. Every level is one Spark job: tasks
-build (model, node, feature, bin) -> (residual sum, count) histograms with
-NumPy and a grouped sum merges them; only the merged histograms, whose
-size depends on bins and nodes but not on rows, reach the driver, which
-picks the splits.
-
-All cross-validation folds and the final model grow in the same passes: a
-row feeds the histograms of every model whose training set holds it.
-Running predictions are re-materialised as a new table every `refresh`
-trees (in the shared checkpoint folder), so a pass never replays more than
-`refresh` trees and lineage stays short.
+Each numeric feature is binned once by its exact distinct prepared values
+(quantile cut points when there are more than MAX_EXACT_BINS) and each
+categorical column by its vocabulary. Every pass is one Spark job: tasks build
+histograms of the open nodes with NumPy, and the driver picks the splits from
+their sums. Their size depends on bins and nodes but not on rows; large ones are
+summed in Spark first. All cross-validation folds, the final model
+and several specifications grow in the same passes.
+
+Running predictions are written as a new table every few trees (in the shared
+checkpoint folder), so a pass never replays more than those, and lineage stays
+short.
 
 Presets:
 - 'gbdt':     100 trees, depth 3, rate 0.1, leaf = residual mean.
 - 'xgboost':  100 trees, depth 6, rate 0.3, leaf = sum / (count + 1), gain
               penalised by reg_lambda and gamma.
 - 'lightgbm': 100 trees, 31 leaves grown best-gain-first, rate 0.1, at
-              least 20 rows per leaf. Each pass splits the best leaves of
-              the current tree that still fit the leaf budget, which
-              approximates strict one-leaf-at-a-time growth.
+              least 20 rows per leaf.
 """
 
 from __future__ import annotations
@@ -33,6 +26,7 @@ import datetime as _dt
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -286,287 +280,327 @@ def numeric_bins(table: DataFrame, p: int, max_exact: int = MAX_EXACT_BINS) -> l
     return out
 
 
-def _bin_index(values: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Bin of each value: position of the first representative >= x."""
-    return np.minimum(np.searchsorted(values, x, side="left"), len(values) - 1)
+@dataclass
+class Split:
+    """The best split of a node: rows go left up to bin `cut` of a numeric column, or when not in category `cut`."""
 
+    gain: float
+    column: int
+    cut: int
+    feature: int
+    threshold: float
+    left: tuple  # (residual sum, rows)
+    right: tuple
 
-def _histogram_fn(models, layout: Layout, pending_trees: dict, current: dict, open_nodes: dict, lr: float, subsample: float, seed: int, tree_no: int):
-    """Task function: histograms of every open node of every model over the
-    task's rows, accumulated across batches and emitted once per task."""
-    p, q = layout.n_numeric, len(layout.offsets)
-    bins = layout.bin_values
-    sizes = [len(b) for b in bins] + list(layout.vocab_sizes)
-    starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    width = int(starts[-1])
 
-    def fn(batches):
-        import pyarrow as pa
+@dataclass
+class Node:
+    """A node of a growing tree. `seen` tells that its best split was looked for."""
+
+    total: tuple
+    depth: int
+    seen: bool = False
+    split: Split | None = None
+    children: tuple = ()
+
+
+def _routes(nodes: list[Node], q_start: int, values: Sequence[float] | None = None) -> dict:
+    """The nodes as arrays that send binned rows down the tree."""
+    inner = [n.split if n.children else None for n in nodes]
+    return dict(
+        column=np.array([s.column if s else -1 for s in inner]),
+        cut=np.array([s.cut if s else 0 for s in inner]),
+        category=np.array([bool(s) and s.column >= q_start for s in inner]),
+        left=np.array([n.children[0] if n.children else 0 for n in nodes]),
+        right=np.array([n.children[1] if n.children else 0 for n in nodes]),
+        value=np.array(values if values is not None else [0.0] * len(nodes)),
+    )
 
-        acc = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            col = lambda i: batch.column(i).to_numpy(zero_copy_only=False)
-            fold, y, h = col(0), col(1).astype(float), col(2)
-            num = np.column_stack([col(3 + i).astype(float) for i in range(p)]) if p else np.zeros((batch.num_rows, 0))
-            cat = np.column_stack([col(3 + p + k) for k in range(q)]).astype(np.int64) if q else np.zeros((batch.num_rows, 0), dtype=np.int64)
-            rows_b = Rows(layout, num, cat)
-            B = np.column_stack(
-                [_bin_index(bins[i], num[:, i]) + starts[i] for i in range(p)] + [np.maximum(cat[:, k], 0) + starts[p + k] for k in range(q)]
-            )
-            keep = np.ones(batch.num_rows, dtype=bool)
-            if subsample < 1.0:
-                u = ((h.astype(np.uint64) * np.uint64(2654435761) + np.uint64(tree_no * 97 + seed)) % np.uint64(1 << 32)) / float(1 << 32)
-                keep = u < subsample
-            for mi, m in enumerate(models):
-                use = (fold != m) & keep if m != 0 else keep
-                if not use.any() or not open_nodes[m]:
-                    continue
-                F_m = col(3 + p + q + mi).astype(float)
-                for t in pending_trees[m]:
-                    F_m = F_m + lr * tree_values(t, rows_b)
-                r = y - F_m
-                node = route(current[m], rows_b)
-                opened = np.asarray(open_nodes[m], dtype=np.int64)
-                slot = np.full(len(current[m].feature), -1, dtype=np.int64)
-                slot[opened] = np.arange(len(opened))
-                s_all = slot[node]
-                sel = use & (s_all >= 0)
-                if not sel.any():
-                    continue
-                s_sel, r_sel = s_all[sel], r[sel]
-                n_open = len(opened)
-                if m not in acc:
-                    acc[m] = [np.zeros(n_open * width), np.zeros(n_open * width), np.zeros(n_open), np.zeros(n_open), np.zeros(n_open)]
-                a = acc[m]
-                a[2] += np.bincount(s_sel, weights=r_sel, minlength=n_open)
-                a[3] += np.bincount(s_sel, minlength=n_open)
-                a[4] += np.bincount(s_sel, weights=r_sel * r_sel, minlength=n_open)
-                keys = (s_sel[:, None] * width + B[sel]).ravel()
-                a[0] += np.bincount(keys, weights=np.repeat(r_sel, B.shape[1]), minlength=n_open * width)
-                a[1] += np.bincount(keys, minlength=n_open * width)
-        cols = {k: [] for k in ("m", "node", "f", "b", "g", "n", "r2")}
-        feat_of = np.repeat(np.arange(len(sizes)), sizes)
-        for m, (G, N, tg, tn, tr2) in acc.items():
-            opened = np.asarray(open_nodes[m], dtype=np.int64)
-            nz = np.nonzero(N)[0]
-            slot, flat = nz // width, nz % width
-            cols["m"].append(np.full(len(nz), m)); cols["node"].append(opened[slot]); cols["f"].append(feat_of[flat])
-            cols["b"].append(flat - starts[feat_of[flat]]); cols["g"].append(G[nz]); cols["n"].append(N[nz]); cols["r2"].append(np.zeros(len(nz)))
-            live = np.nonzero(tn)[0]
-            cols["m"].append(np.full(len(live), m)); cols["node"].append(opened[live]); cols["f"].append(np.full(len(live), -1))
-            cols["b"].append(np.zeros(len(live))); cols["g"].append(tg[live]); cols["n"].append(tn[live]); cols["r2"].append(tr2[live])
-        if cols["m"]:
+
+def _node_of(routes: dict, bins: np.ndarray) -> np.ndarray:
+    """The last node that each binned row reaches."""
+    node = np.zeros(len(bins), dtype=np.int64)
+    moving = np.arange(len(bins))
+    while len(moving):
+        at = node[moving]
+        inner = routes["column"][at] >= 0
+        moving, at = moving[inner], at[inner]
+        b, cut = bins[moving, routes["column"][at]], routes["cut"][at]
+        left = np.where(routes["category"][at], b != cut, b <= cut)
+        node[moving] = np.where(left, routes["left"][at], routes["right"][at])
+    return node
+
+
+def _columns(batch, first: int, n: int) -> np.ndarray:
+    if n == 0:
+        return np.zeros((batch.num_rows, 0))
+    return np.column_stack([batch.column(first + i).to_numpy(zero_copy_only=False) for i in range(n)])
+
+
+# Tasks' histograms go to the driver as they are while they have no more entries than
+# this (256 MB); a grouped sum merges larger ones first. The sums are the same.
+DIRECT_MERGE_LIMIT = 8_000_000
+HIST_SCHEMA = "key long, g double, n long, r2 double"
+
+
+class Growth:
+    """The ensembles of one job while they grow, one tree of every model at a time.
+
+    Model 0 learns from all rows, model m from the rows outside fold m. The
+    working table holds each row's bins and every model's running prediction.
+    Each pass looks for the best splits of the nodes in `open`. Trees with a
+    leaf budget take splits in order of gain: the nodes that could still come
+    within the budget are looked at ahead of their turn, and `_taken` replays
+    the strict order, so the trees are those of splitting one leaf at a time.
+    """
+
+    def __init__(self, spark: SparkSession, table: DataFrame, layout: Layout, models: list, base: dict, params: dict, refresh: int = 10):
+        self.spark, self.layout, self.models, self.params, self.refresh = spark, layout, models, params, refresh
+        self.p, self.q = layout.n_numeric, len(layout.offsets)
+        # One more bin per categorical column for values outside its vocabulary, and one for all rows of a node.
+        self.sizes = [len(b) for b in layout.bin_values] + [v + 1 for v in layout.vocab_sizes] + [1]
+        self.starts = np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int64)
+        self.leaf_penalty = float(params.get("reg_lambda", 0.0))
+        self.least_rows = max(int(params.get("min_samples_leaf", 1)), 1)
+        self.trees = {m: [] for m in models}
+        self.pending = {m: [] for m in models}
+        self.work, self.version = run_folder(spark, "boosting"), 0
+        self.table = self._write(self._binned(table, base))
+        self._new_trees()
+
+    @property
+    def finished(self) -> bool:
+        return len(self.trees[self.models[0]]) >= int(self.params["n_estimators"])
+
+    def _new_trees(self) -> None:
+        self.nodes = {m: [Node((0.0, 0), 0)] for m in self.models}
+        self.open = {m: [0] for m in self.models}
+
+    def _binned(self, table: DataFrame, base: dict) -> DataFrame:
+        p, q, bins, sizes = self.p, self.q, self.layout.bin_values, self.sizes
+        start = [float(base[m]) for m in self.models]
+        schema = ", ".join(["_fold int, _y double, _h long"] + [f"_b{i} int" for i in range(p + q)] + [f"_F{i} double" for i in range(len(start))])
+
+        def fn(batches):
+            import pyarrow as pa
+
+            for b in batches:
+                values = _columns(b, 3, p + q)
+                numbers = [np.minimum(np.searchsorted(bins[i], values[:, i]), sizes[i] - 1) for i in range(p)]
+                numbers += [np.where(values[:, i] < 0, sizes[i] - 1, values[:, i]) for i in range(p, p + q)]
+                arrays = [b.column(0), b.column(1), b.column(2).cast(pa.int64())]
+                arrays += [pa.array(x.astype(np.int32)) for x in numbers] + [pa.array(np.full(b.num_rows, f)) for f in start]
+                yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in schema.split(", ")])
+
+        # Between ten thousand and a million rows per task.
+        rows = table.count()
+        parts = max(min(self.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_SMALL_TASK)), -(-rows // 1_000_000), 1)
+        return table.repartition(parts).mapInArrow(fn, schema)
+
+    def _write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.work}/v{self.version}"
+        df.write.parquet(path)
+        # The written table cuts lineage; the cached copy only saves re-reading it each pass.
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.tasks = table.rdd.getNumPartitions()
+        return table.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def histograms(self, offset: int) -> tuple[DataFrame, int]:
+        """Every task's histograms of the open nodes, with keys from `offset` on, and the key after the last."""
+        models, pending, starts = self.models, self.pending, self.starts
+        columns, width = self.p + self.q, int(self.starts[-1])
+        routes = {m: _routes(self.nodes[m], self.p) for m in models}
+        lr, subsample = float(self.params["learning_rate"]), float(self.params.get("subsample", 1.0))
+        seed, tree_no = int(self.params.get("random_state", 0) or 0), len(self.trees[models[0]])
+        slots, n_slots = {}, 0
+        for m in models:
+            slots[m] = np.full(len(self.nodes[m]), -1)
+            slots[m][self.open[m]] = np.arange(n_slots, n_slots + len(self.open[m]))
+            n_slots += len(self.open[m])
+
+        def fn(batches):
+            import pyarrow as pa
+
+            g, n, r2 = np.zeros(n_slots * width), np.zeros(n_slots * width), np.zeros(n_slots)
+            for batch in batches:
+                fold, y, h = (batch.column(i).to_numpy() for i in range(3))
+                bins = _columns(batch, 3, columns).astype(np.int64)
+                flat = np.column_stack([bins, np.zeros(len(y), np.int64)]) + starts[:-1]
+                sampled = np.ones(len(y), dtype=bool)
+                if subsample < 1.0:
+                    sampled = (h.astype(np.uint64) * np.uint64(2654435761) + np.uint64(tree_no * 97 + seed)) % np.uint64(1 << 32) < subsample * (1 << 32)
+                for i, m in enumerate(models):
+                    slot = slots[m][_node_of(routes[m], bins)]
+                    use = np.flatnonzero((slot >= 0) & sampled & ((fold != m) | (m == 0)))
+                    if len(use) == 0:
+                        continue
+                    slot, chosen = slot[use], bins[use]
+                    r = y[use] - batch.column(3 + columns + i).to_numpy()[use]
+                    for tree in pending[m]:
+                        r -= lr * tree["value"][_node_of(tree, chosen)]
+                    low, high = slot.min(), slot.max() + 1
+                    keys, own = ((slot - low)[:, None] * width + flat[use]).ravel(), slice(low * width, high * width)
+                    g[own] += np.bincount(keys, np.repeat(r, columns + 1), (high - low) * width)
+                    n[own] += np.bincount(keys, minlength=(high - low) * width)
+                    r2[low:high] += np.bincount(slot - low, r * r, high - low)
+            some = np.flatnonzero(n)
+            squares = np.where(some % width == width - 1, r2[some // width], 0.0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(cols["m"]).astype(np.int32)), pa.array(np.concatenate(cols["node"]).astype(np.int32)),
-                 pa.array(np.concatenate(cols["f"]).astype(np.int32)), pa.array(np.concatenate(cols["b"]).astype(np.int32)),
-                 pa.array(np.concatenate(cols["g"]).astype(float)), pa.array(np.concatenate(cols["n"]).astype(np.int64)),
-                 pa.array(np.concatenate(cols["r2"]).astype(float))],
-                names=["m", "node", "f", "b", "g", "n", "r2"],
+                [pa.array(some + offset), pa.array(g[some]), pa.array(n[some].astype(np.int64)), pa.array(squares)], names=["key", "g", "n", "r2"]
             )
 
-    return fn
-
-
-def _best_split(hist_node: dict, layout: Layout, params: dict):
-    """(gain, layout feature, threshold, left stats, right stats) or None."""
-    lam = float(params.get("reg_lambda", 0.0))
-    msl = max(int(params.get("min_samples_leaf", 1)), 1)
-    G, N, R2 = hist_node[-1]
-    if N < 2 or R2 - G * G / N <= 1e-12 * max(R2, 1e-300):
-        return None
-    parent = G * G / (N + lam)
-    best = None
-    p = layout.n_numeric
-    for fi in range(p + len(layout.offsets)):
-        if fi not in hist_node:
-            continue
-        bins, g, n = hist_node[fi]
-        if fi < p:
-            cg, cn = np.cumsum(g), np.cumsum(n)
-            if len(bins) < 2:
-                continue
-            gl, nl = cg[:-1], cn[:-1]
-            gr, nr = G - gl, N - nl
-            ok = (nl >= msl) & (nr >= msl)
-            if not ok.any():
+        return self.table.mapInArrow(fn, HIST_SCHEMA), offset + n_slots * width
+
+    def accept(self, g: np.ndarray, n: np.ndarray, r2: np.ndarray) -> None:
+        """Take the merged histograms of the open nodes and open the next ones, or finish the trees."""
+        width, slot = int(self.starts[-1]), 0
+        depth, penalty = int(self.params["max_depth"]), self.leaf_penalty
+        for m in self.models:
+            nodes = self.nodes[m]
+            for i in self.open[m]:
+                here = slice(slot * width, (slot + 1) * width)
+                slot += 1
+                node = nodes[i]
+                node.seen, node.total = True, (g[here][-1], n[here][-1])
+                if depth < 0 or node.depth < depth:
+                    node.split = self._best_split(g[here], n[here], r2[here][-1])
+                if node.split:
+                    node.children = (len(nodes), len(nodes) + 1)
+                    for total in (node.split.left, node.split.right):
+                        # Nodes that can't be split need no pass of their own.
+                        last = node.depth + 1 == depth or total[1] < 2 * self.least_rows
+                        nodes.append(Node(total, node.depth + 1, seen=last))
+            taken, ahead = self._taken(nodes)
+            self.open[m] = [c for i in ahead for c in nodes[i].children if not nodes[c].seen]
+        if any(self.open.values()):
+            return
+        for m in self.models:
+            nodes = self.nodes[m]
+            taken = set(self._taken(nodes)[0])
+            kept = [n if i in taken else Node(n.total, n.depth) for i, n in enumerate(nodes)]
+            values = [t[0] / (t[1] + penalty) if t[1] + penalty > 0 else 0.0 for t in (n.total for n in nodes)]
+            self.trees[m].append(_finished_tree(kept, values))
+            self.pending[m].append(_routes(kept, self.p, values))
+        self._new_trees()
+        if self.finished:
+            self.close()
+        elif len(self.pending[self.models[0]]) == self.refresh:
+            self._update_predictions()
+
+    def _taken(self, nodes: list[Node]) -> tuple[list[int], list[int]]:
+        """The nodes split so far in strict order, and those whose children must be known to go on."""
+        budget = self.params.get("num_leaves")
+        if not budget:
+            every = [i for i, n in enumerate(nodes) if n.children]
+            return every, every
+        taken, frontier = [], [0]
+        while len(taken) < int(budget) - 1:
+            ready = [i for i in frontier if nodes[i].children]
+            if not ready or not all(nodes[i].seen for i in frontier):
+                break
+            best = max(ready, key=lambda i: (nodes[i].split.gain, -i))
+            taken.append(best)
+            frontier = [i for i in frontier if i != best] + list(nodes[best].children)
+        left = int(budget) - 1 - len(taken)
+        # The last split needs no knowledge of its children.
+        if left == 0:
+            return taken, []
+        ready = sorted((i for i in frontier if nodes[i].children), key=lambda i: -nodes[i].split.gain)
+        return taken, taken + ready[: left - 1]
+
+    def _best_split(self, g: np.ndarray, n: np.ndarray, r2: float) -> Split | None:
+        """The split of highest gain above gamma; ties go to the earlier feature, then the lower threshold."""
+        total, rows, penalty, best = g[-1], n[-1], self.leaf_penalty, None
+        if rows < 2 or r2 - total * total / rows <= 1e-12 * max(r2, 1e-300):
+            return None
+        floor = float(self.params.get("gamma", 0.0))
+        for c in range(self.p + self.q):
+            numeric, here = c < self.p, slice(self.starts[c], self.starts[c + 1])
+            some = np.flatnonzero(n[here] if numeric else n[here][:-1])
+            gs, ns = g[here][some], n[here][some]
+            if numeric:
+                gl, nl = np.cumsum(gs)[:-1], np.cumsum(ns)[:-1]
+                gr, nr = total - gl, rows - nl
+            else:
+                gr, nr = gs, ns
+                gl, nl = total - gr, rows - nr
+            fits = (nl >= self.least_rows) & (nr >= self.least_rows)
+            if not fits.any():
                 continue
-            gain = np.where(ok, gl * gl / (nl + lam) + gr * gr / (nr + lam) - parent, -np.inf)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = np.where(fits, gl * gl / (nl + penalty) + gr * gr / (nr + penalty) - total * total / (rows + penalty), -np.inf)
             k = int(np.argmax(gain))
-            if gain[k] > 0 and (best is None or gain[k] > best[0]):
-                vals = layout.bin_values[fi]
-                thr = 0.5 * (vals[bins[k]] + vals[bins[k + 1]])
-                best = (float(gain[k]), fi, float(thr), (gl[k], nl[k]), (gr[k], nr[k]))
-        else:
-            k_col = fi - p
-            gr, nr = g, n
-            gl, nl = G - gr, N - nr
-            ok = (nl >= msl) & (nr >= msl)
-            if not ok.any():
+            if gain[k] <= max(floor, best.gain if best else 0.0):
                 continue
-            gain = np.where(ok, gl * gl / (nl + lam) + gr * gr / (nr + lam) - parent, -np.inf)
-            k = int(np.argmax(gain))
-            if gain[k] > 0 and (best is None or gain[k] > best[0]):
-                feature = layout.offsets[k_col] + int(bins[k])
-                best = (float(gain[k]), feature, 0.5, (gl[k], nl[k]), (gr[k], nr[k]))
-    return best
-
-
-def grow(
-    spark: SparkSession,
-    table: DataFrame,
-    layout: Layout,
-    models: list,
-    base: dict,
-    kind: str,
-    params: dict,
-    refresh: int = 10,
-) -> dict:
-    """Grow the ensembles of all `models` over the compact `table`
-    (_fold, _y, _h, _x*, _k*) and return {model: list of trees}."""
-    ship_package(spark)
-    n_trees = int(params["n_estimators"])
-    lr = float(params["learning_rate"])
-    depth = int(params["max_depth"])
-    leaves_cap = params.get("num_leaves")
-    lam = float(params.get("reg_lambda", 0.0))
-    gamma = float(params.get("gamma", 0.0))
-    subsample = float(params.get("subsample", 1.0))
-    seed = int(params.get("random_state", 0) or 0)
-    p, q = layout.n_numeric, len(layout.offsets)
-    work = run_folder(spark, "boosting")
-    fcols = [F.lit(float(base[m])).alias(f"_F{mi}") for mi, m in enumerate(models)]
-    version = 0
-    current_table = table.select("_fold", "_y", "_h", *[f"_x{i}" for i in range(p)], *[f"_k{k}" for k in range(q)], *fcols)
-    n_rows = int(params.get("_rows") or current_table.count())
-    parallel = spark.sparkContext.defaultParallelism
-    # About a million rows per task on big tables; small ones still use every core.
-    parts = max(min(parallel, -(-n_rows // ROWS_PER_SMALL_TASK)), -(-n_rows // 1_000_000), 1)
-    current_table.repartition(parts).write.parquet(f"{work}/v{version}")
-    # The written table cuts lineage; the cached copy only saves re-reading it each level.
-    current_table = spark.read.parquet(f"{work}/v{version}").persist(StorageLevel.MEMORY_AND_DISK)
-    n_parts = current_table.rdd.getNumPartitions()
-    done = {m: [] for m in models}
-    pending = {m: [] for m in models}
-    for t_no in range(n_trees):
-        trees = {m: Tree() for m in models}
-        for m in models:
-            trees[m].add_leaf(0.0)
-        open_nodes = {m: [0] for m in models}
-        node_depth = {m: {0: 0} for m in models}
-        node_stats = {m: {} for m in models}
-        while any(open_nodes[m] for m in models):
-            fn = _histogram_fn(models, layout, pending, trees, open_nodes, lr, subsample, seed, t_no)
-            per = _merged_histograms(current_table, fn, n_parts, models, open_nodes, layout)
-            for m in models:
-                tree = trees[m]
-                candidates = []
-                for nd in open_nodes[m]:
-                    d = per.get((m, nd))
-                    if d is None or -1 not in d:
-                        continue
-                    G, N, _ = d[-1]
-                    node_stats[m][nd] = (G, N)
-                    tree.value[nd] = G / (N + lam) if N + lam > 0 else 0.0
-                    if depth >= 0 and node_depth[m][nd] >= depth:
-                        continue
-                    split = _best_split(d, layout, params)
-                    if split is not None and split[0] > gamma:
-                        candidates.append((split[0], nd, split))
-                if leaves_cap:
-                    leaves = sum(1 for f in tree.feature if f == -1)
-                    candidates.sort(key=lambda c: -c[0])
-                    candidates = candidates[: max(int(leaves_cap) - leaves, 0)]
-                new_open = []
-                for gain, nd, (g_, feature, thr, (gl, nl), (gr, nr)) in candidates:
-                    li = tree.add_leaf(gl / (nl + lam))
-                    ri = tree.add_leaf(gr / (nr + lam))
-                    tree.feature[nd], tree.threshold[nd], tree.left[nd], tree.right[nd], tree.gain[nd] = feature, thr, li, ri, gain
-                    child_depth = node_depth[m][nd] + 1
-                    node_depth[m][li] = node_depth[m][ri] = child_depth
-                    msl = max(int(params.get("min_samples_leaf", 1)), 1)
-                    if depth < 0 or child_depth < depth:
-                        new_open += [c for c, cnt in ((li, nl), (ri, nr)) if cnt >= 2 * msl]
-                if leaves_cap and sum(1 for f in tree.feature if f == -1) >= int(leaves_cap):
-                    new_open = []
-                open_nodes[m] = new_open
-        for m in models:
-            done[m].append(trees[m])
-            pending[m].append(trees[m])
-        if (t_no + 1) % refresh == 0 and t_no + 1 < n_trees:
-            version += 1
-            previous = current_table
-            current_table = _refresh(spark, current_table, layout, models, pending, lr, f"{work}/v{version}")
-            previous.unpersist()
-            # The new version is written in full, so the one it replaced is no longer read.
-            remove_own_folder(spark, f"{work}/v{version - 1}")
-            pending = {m: [] for m in models}
-    current_table.unpersist()
-    remove_own_folder(spark, work)
-    return done
-
-
-# Partial histograms are merged on the driver only while partitions x
-# histogram entries stay below this bound; above it Spark's grouped sum merges them.
-DIRECT_MERGE_LIMIT = 2_000_000
-HIST_SCHEMA = "m int, node int, f int, b int, g double, n bigint, r2 double"
-
-
-def _merged_histograms(table, fn, n_parts, models, open_nodes, layout):
-    """{(model, node): {-1: (G, N, R2), feature: (bins, g, n)}} for the open nodes."""
-    partial = table.mapInArrow(fn, HIST_SCHEMA)
-    width = sum(len(b) for b in layout.bin_values) + sum(layout.vocab_sizes) + 1
-    entries = n_parts * width * sum(len(open_nodes[m]) for m in models)
-    if entries > DIRECT_MERGE_LIMIT:
-        partial = partial.groupBy("m", "node", "f", "b").agg(F.sum("g").alias("g"), F.sum("n").alias("n"), F.sum("r2").alias("r2"))
-    t = partial.toArrow()
-    if t.num_rows == 0:
-        return {}
-    m, node, f, b = (t.column(c).to_numpy() for c in ("m", "node", "f", "b"))
-    g, n, r2 = (t.column(c).to_numpy().astype(float) for c in ("g", "n", "r2"))
-    keys = np.stack([m, node, f, b], axis=1).astype(np.int64)
-    uniq, inv = np.unique(keys, axis=0, return_inverse=True)
-    inv = inv.ravel()
-    G = np.bincount(inv, weights=g, minlength=len(uniq))
-    N = np.bincount(inv, weights=n, minlength=len(uniq))
-    R2 = np.bincount(inv, weights=r2, minlength=len(uniq))
-    per: dict = {}
-    # uniq is sorted by (m, node, f, b): split into runs of equal (m, node, f)
-    starts = np.r_[0, np.nonzero(np.any(np.diff(uniq[:, :3], axis=0) != 0, axis=1))[0] + 1, len(uniq)]
-    for a, z in zip(starts[:-1], starts[1:]):
-        mk, nd, fi = int(uniq[a, 0]), int(uniq[a, 1]), int(uniq[a, 2])
-        d = per.setdefault((mk, nd), {})
-        if fi == -1:
-            d[-1] = (float(G[a]), float(N[a]), float(R2[a]))
-        else:
-            d[fi] = (uniq[a:z, 3], G[a:z], N[a:z])
-    return per
-
-
-def _refresh(spark, table, layout, models, pending, lr, path):
-    p, q = layout.n_numeric, len(layout.offsets)
-    names = table.columns
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
-
-    def fn(batches):
-        import pyarrow as pa
-
-        for b in batches:
-            col = lambda i: b.column(i).to_numpy(zero_copy_only=False)
-            num = np.column_stack([col(3 + i).astype(float) for i in range(p)]) if p else np.zeros((b.num_rows, 0))
-            cat = np.column_stack([col(3 + p + k) for k in range(q)]).astype(np.int64) if q else np.zeros((b.num_rows, 0), dtype=np.int64)
-            rows_b = Rows(layout, num, cat)
-            arrays = [b.column(i) for i in range(3 + p + q)]
-            for mi, m in enumerate(models):
-                F_m = col(3 + p + q + mi).astype(float)
-                for t in pending[m]:
-                    F_m = F_m + lr * tree_values(t, rows_b)
-                arrays.append(pa.array(F_m))
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            if numeric:
+                values = self.layout.bin_values[c]
+                threshold = 0.5 * (values[some[k]] + values[some[k + 1]])
+                cut, feature = int(np.searchsorted(values, threshold, side="right")) - 1, c
+            else:
+                threshold, cut, feature = 0.5, int(some[k]), self.layout.offsets[c - self.p] + int(some[k])
+            best = Split(float(gain[k]), c, cut, feature, float(threshold), (gl[k], nl[k]), (gr[k], nr[k]))
+        return best
+
+    def _update_predictions(self) -> None:
+        models, pending, first = self.models, self.pending, 3 + self.p + self.q
+        columns, lr, names = self.p + self.q, float(self.params["learning_rate"]), self.table.columns
+
+        def fn(batches):
+            import pyarrow as pa
 
-    table.mapInArrow(fn, schema).write.parquet(path)
-    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+            for b in batches:
+                bins, arrays = _columns(b, 3, columns).astype(np.int64), [b.column(i) for i in range(first)]
+                for i, m in enumerate(models):
+                    total = b.column(first + i).to_numpy().copy()
+                    for tree in pending[m]:
+                        total += lr * tree["value"][_node_of(tree, bins)]
+                    arrays.append(pa.array(total))
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+        previous, self.version = self.table, self.version + 1
+        self.table = self._write(previous.mapInArrow(fn, previous.schema))
+        previous.unpersist()
+        # The new version is written in full, so the one it replaced is no longer read.
+        remove_own_folder(self.spark, f"{self.work}/v{self.version - 1}")
+        self.pending = {m: [] for m in models}
+
+    def close(self) -> None:
+        self.table.unpersist()
+        remove_own_folder(self.spark, self.work)
+
+
+def _finished_tree(nodes: list[Node], values: list[float]) -> Tree:
+    """The tree of the nodes that can be reached, parents first."""
+    tree, queue = Tree(), [(0, None, None)]
+    while queue:
+        i, parent, side = queue.pop(0)
+        at = tree.add_leaf(values[i])
+        if parent is not None:
+            getattr(tree, side)[parent] = at
+        if nodes[i].children:
+            s = nodes[i].split
+            tree.feature[at], tree.threshold[at], tree.gain[at] = s.feature, s.threshold, s.gain
+            queue += [(nodes[i].children[0], at, "left"), (nodes[i].children[1], at, "right")]
+    return tree
+
+
+def grow(spark: SparkSession, growths: Sequence[Growth]) -> None:
+    """Finish all `growths`. One Spark job a pass serves every one that is still growing."""
+    ship_package(spark)
+    while active := [x for x in growths if not x.finished]:
+        passes, ends = [], [0]
+        for x in active:
+            part, end = x.histograms(ends[-1])
+            passes.append(part)
+            ends.append(end)
+        found = reduce(DataFrame.union, passes)
+        if sum(x.tasks * (z - a) for x, a, z in zip(active, ends, ends[1:])) > DIRECT_MERGE_LIMIT:
+            found = found.groupBy("key").agg(F.sum("g").alias("g"), F.sum("n").alias("n"), F.sum("r2").alias("r2"))
+        found = found.toArrow()
+        key = found.column("key").to_numpy()
+        g, n, r2 = (np.bincount(key, found.column(c).to_numpy(), ends[-1]) for c in ("g", "n", "r2"))
+        for x, a, z in zip(active, ends, ends[1:]):
+            x.accept(g[a:z], n[a:z], r2[a:z])
 
 
 def boosting_table(state, df: DataFrame, label: str, id_col: str, fold) -> DataFrame:
@@ -585,22 +619,45 @@ def fit_boosted(spark: SparkSession, state, df: DataFrame, label: str, id_col: s
     table = boosting_table(state, df, label, id_col, F.lit(0))
     stats = table.agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("mean")).collect()[0]
     layout = layout_of(state, numeric_bins(table, len(state.numeric)))
-    trees = grow(spark, table, layout, [0], {0: float(stats["mean"])}, kind, prm)
+    growth = Growth(spark, table, layout, [0], {0: float(stats["mean"])}, prm)
+    grow(spark, [growth])
+    trees = growth.trees
     return BoostedTrees(kind, dict(params or {}), float(stats["mean"]), float(prm["learning_rate"]), trees[0], state.feature_names, int(stats["n"]), created,
                         _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
-def cross_validate_trees(state, rows: DataFrame, label: str, id_col: str, kind: str, params: dict | None, k: int, seed: int, metrics):
-    """Grow the k fold ensembles and the final one together; score out of fold."""
+@dataclass
+class TreeRun:
+    """One cross-validation of boosted trees: rows prepared by `state`, and how to fit and judge them."""
+
+    state: object
+    rows: DataFrame
+    label: str
+    id_col: str
+    kind: str
+    params: dict | None
+    k: int
+    seed: int
+    metrics: Sequence[str] | None
+
+
+def cross_validate_trees(spark: SparkSession, runs: Sequence[TreeRun]) -> list:
+    """Grow every run's k fold ensembles and its final one, all in the same passes, and score out of fold."""
+    ship_package(spark)
+    started = [_start(spark, run) for run in runs]
+    grow(spark, [growth for growth, _ in started])
+    return [finish(growth.trees) for growth, finish in started]
+
+
+def _start(spark: SparkSession, run: TreeRun):
     from tabreg.functions.metrics import check_metrics
     from tabreg.plans.crossval import CVResult
 
-    names = check_metrics(metrics)
-    spark = rows.sparkSession
+    names, k, state = check_metrics(run.metrics), run.k, run.state
     created = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    prm = resolve_params(kind, params)
-    fold = hash_fold(id_col, k, seed)
-    table = boosting_table(state, rows, label, id_col, fold)
+    prm = resolve_params(run.kind, run.params)
+    fold = hash_fold(run.id_col, k, run.seed)
+    table = boosting_table(state, run.rows, run.label, run.id_col, fold)
     per = {r["_fold"]: (r["n"], r["s"]) for r in table.groupBy("_fold").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s")).collect()}
     check_folds({f: v[0] for f, v in per.items()}, k)
     n_all, s_all = sum(v[0] for v in per.values()), sum(v[1] for v in per.values())
@@ -609,15 +666,18 @@ def cross_validate_trees(state, rows: DataFrame, label: str, id_col: str, kind:
         base[f] = (s_all - per[f][1]) / (n_all - per[f][0])
     models = list(range(1, k + 1)) + [0]
     layout = layout_of(state, numeric_bins(table, len(state.numeric)))
-    trees = grow(spark, table, layout, models, base, kind, prm)
-    fitted = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    ens = {
-        m: BoostedTrees(kind, dict(params or {}), base[m], float(prm["learning_rate"]), trees[m], state.feature_names,
-                        int(n_all - (per[m][0] if m else 0)), created, fitted)
-        for m in models
-    }
-    scored = _score_out_of_fold(state, rows, label, id_col, fold, ens, k)
-    return CVResult({f: ens[f] for f in range(1, k + 1)}, ens[0], scored, k, names)
+
+    def finish(trees: dict) -> CVResult:
+        fitted = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        ens = {
+            m: BoostedTrees(run.kind, dict(run.params or {}), base[m], float(prm["learning_rate"]), trees[m], state.feature_names,
+                            int(n_all - (per[m][0] if m else 0)), created, fitted)
+            for m in models
+        }
+        scored = _score_out_of_fold(state, run.rows, run.label, run.id_col, fold, ens, k)
+        return CVResult({f: ens[f] for f in range(1, k + 1)}, ens[0], scored, k, names)
+
+    return Growth(spark, table, layout, models, base, prm), finish
 
 
 def _score_out_of_fold(state, rows, label, id_col, fold, ens, k):

@@ -62,40 +62,51 @@ def preparation_for(spec: TrainSpec, records: DataFrame) -> FeaturePreprocessor:
     ) else FeaturePreprocessor(None, None, spec.scale_numerical, spec.impute_strategy)
 
 
-def cross_validate(state: PreparedState, rows: DataFrame, spec: TrainSpec) -> CVResult:
-    """Cross-validate the spec's model over prepared labelled rows."""
-    if spec.model_type in LINEAR_KINDS:
-        return cross_validate_linear(
-            state, rows, spec.target_column, spec.id_column, spec.model_type, spec.model_params, spec.cv_folds, spec.random_state, spec.metrics
-        )
-    from tabreg.operators.boosting import cross_validate_trees
+def cross_validate(prepared: list[tuple[TrainSpec, DataFrame, PreparedState]]) -> list[CVResult]:
+    """Cross-validate each specification's model over its labelled rows; tree models grow together."""
+    from tabreg.operators.boosting import TreeRun, cross_validate_trees
 
-    return cross_validate_trees(
-        state, rows, spec.target_column, spec.id_column, spec.model_type, spec.model_params, spec.cv_folds, spec.random_state, spec.metrics
-    )
+    def settings(spec: TrainSpec) -> tuple:
+        return spec.target_column, spec.id_column, spec.model_type, spec.model_params, spec.cv_folds, spec.random_state, spec.metrics
+
+    trees = [x for x in prepared if x[0].model_type not in LINEAR_KINDS]
+    grown = iter(cross_validate_trees(trees[0][1].sparkSession, [TreeRun(state, rows, *settings(spec)) for spec, rows, state in trees]) if trees else [])
+    return [
+        cross_validate_linear(state, rows, *settings(spec)) if spec.model_type in LINEAR_KINDS else next(grown)
+        for spec, rows, state in prepared
+    ]
 
 
 def run_training(spark: SparkSession, records: DataFrame, spec: TrainSpec, out_path: str | None = None) -> TrainResult:
     """Validate the spec and columns, prepare, cross-validate, refit on all
     labelled rows and, when `out_path` is given, save the bundle there."""
-    problems = spec_problems(spec, records.columns)
-    if problems:
-        raise ValueError(f"specification {spec.name!r} is invalid: {problems}")
-    feats = feature_columns(records, spec.target_column, spec.id_column, spec.feature_columns)
-    if spec.validate_schema:
-        check_required(records, feats, spec.target_column)
-    rows = records.filter(~is_missing(records, spec.target_column))
-    state = preparation_for(spec, records).fit(rows, exclude=[spec.target_column, spec.id_column])
-    cv = cross_validate(state, rows, spec)
-    fold_rows = [r.asDict() for r in cv.fold_table().collect()]
-    total = records.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    set_aside = int(total) - state.n_samples
-    if set_aside:
-        log.warning("set aside %d row(s) without a label", set_aside)
-    if out_path is not None:
-        fold_df = spark.createDataFrame(fold_rows, _fold_schema(cv.metrics))
-        save_bundle(spark, Bundle(state, cv.final, asdict(spec)), out_path, fold_df)
-    return TrainResult(spec, state, cv, fold_rows, out_path, set_aside)
+    return run_trainings(spark, records, [(spec, out_path)])[0]
+
+
+def run_trainings(spark: SparkSession, records: DataFrame, jobs: list[tuple[TrainSpec, str | None]]) -> list[TrainResult]:
+    """`run_training` for several (specification, output path), whose tree models grow in shared passes."""
+    prepared = []
+    for spec, _ in jobs:
+        problems = spec_problems(spec, records.columns)
+        if problems:
+            raise ValueError(f"specification {spec.name!r} is invalid: {problems}")
+        feats = feature_columns(records, spec.target_column, spec.id_column, spec.feature_columns)
+        if spec.validate_schema:
+            check_required(records, feats, spec.target_column)
+        rows = records.filter(~is_missing(records, spec.target_column))
+        prepared.append((spec, rows, preparation_for(spec, records).fit(rows, exclude=[spec.target_column, spec.id_column])))
+    total = records.count()
+    results = []
+    for (spec, _, state), (_, out_path), cv in zip(prepared, jobs, cross_validate(prepared)):
+        fold_rows = [r.asDict() for r in cv.fold_table().collect()]
+        set_aside = total - state.n_samples
+        if set_aside:
+            log.warning("set aside %d row(s) without a label", set_aside)
+        if out_path is not None:
+            fold_df = spark.createDataFrame(fold_rows, _fold_schema(cv.metrics))
+            save_bundle(spark, Bundle(state, cv.final, asdict(spec)), out_path, fold_df)
+        results.append(TrainResult(spec, state, cv, fold_rows, out_path, set_aside))
+    return results
 
 
 def _fold_schema(metrics) -> str:

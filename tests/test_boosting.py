@@ -80,3 +80,38 @@ def test_equal_rows_get_equal_predictions(spark):
     for (i, j) in itertools.combinations(range(30), 2):
         if i % 3 == j % 3:
             assert p[i] == p[j]
+
+
+def _best_leaf_split(X, r, idx, least):
+    best = None
+    for f in range(X.shape[1]):
+        vals = np.unique(X[idx, f])
+        for a, b in zip(vals[:-1], vals[1:]):
+            left = X[idx, f] <= (a + b) / 2
+            L, R = idx[left], idx[~left]
+            if min(len(L), len(R)) < least:
+                continue
+            gain = r[L].sum() ** 2 / len(L) + r[R].sum() ** 2 / len(R) - r[idx].sum() ** 2 / len(idx)
+            if gain > 1e-9 and (best is None or gain > best[0] + 1e-12):
+                best = (gain, L, R)
+    return best
+
+
+def test_leafwise_trees_split_one_best_leaf_at_a_time(spark):
+    rng = np.random.default_rng(8)
+    X = np.column_stack([rng.integers(0, 40, 150), rng.integers(0, 25, 150)]).astype(float)
+    y = np.exp(X[:, 0] / 8) + X[:, 1] + rng.normal(size=150)
+    df = spark.createDataFrame([(i, *map(float, X[i]), float(y[i])) for i in range(150)], "id long, a double, b double, y double")
+    _, got = _predict(spark, "lightgbm", {"n_estimators": 2, "num_leaves": 7, "min_child_samples": 5}, df, ["a", "b"])
+    total = np.full(150, y.mean())
+    for _ in range(2):
+        r, leaves = y - total, [np.arange(150)]
+        while len(leaves) < 7:
+            splits = [(s[0], i, s) for i, s in enumerate(_best_leaf_split(X, r, leaf, 5) for leaf in leaves) if s]
+            if not splits:
+                break
+            _, i, (_, left, right) = max(splits, key=lambda s: s[0])
+            leaves[i : i + 1] = [left, right]
+        for leaf in leaves:
+            total[leaf] += 0.1 * r[leaf].mean()
+    assert np.allclose([got[i] for i in range(150)], total, atol=1e-9)
