@@ -10,11 +10,14 @@ set by the capacity alone; documents are matched to their places in Spark.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import zlib
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,11 +44,15 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.parts: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as f:
+            self.split = regex.compile(json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
 
     def __missing__(self, word: str) -> bytes:
         t = self.tokenizer
         if "<|" in word:
             ids = self.ids_of(t.encode(word, add_special_tokens=False).ids)
+        elif word.isascii() and word.isprintable():  # for these, normalising only lowers the case
+            ids = b"".join(map(self.part, self.split(word.lower())))
         else:
             ids = b"".join(self.part(p) for p, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word)))
         if len(self) >= _MEMO:
@@ -63,7 +70,7 @@ class WordEncoder(dict):
 
     @staticmethod
     def ids_of(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def text(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for str.split, but not for the vocabulary

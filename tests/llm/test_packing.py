@@ -20,7 +20,7 @@ def vocabulary():
 
 def test_every_piece_has_its_place_and_its_tokens(spark, vocabulary):
     rng = random.Random(2)
-    made_up = ["", None, "Ünï cödé é", "a\x1cb \x85 c", "x <|endoftext|> y<|endoftext|>", "don't you're 12345 ###&&&", "word " * 300]
+    made_up = ["", None, "Ünï cödé é", "a\x1cb \x85 c", "x <|endoftext|> y<|endoftext|>", "don't you're 12345 ###&&&", "DON'T It'S 'Sir x'd'm'LL \\ a\x01b \x7f", "word " * 300]
     texts = made_up + [" ".join(rng.choices(["alpha", "Beta,", "gamma!", "δελτα", "token-izer"], k=rng.randint(0, 60))) for _ in range(150)]
     rows = [(i, t, 7) for i, t in enumerate(texts)] + [(None, "no id", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length long")
