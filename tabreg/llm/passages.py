@@ -1,30 +1,45 @@
-"""Remove passages that repeat across documents, by paragraph MinHash banding.
+"""Remove passages that repeat across documents, also with some words changed.
 
-Texts are cut into short paragraphs where a word shingle has the lowest hash of
-its neighbourhood, so a passage that is pasted into another text is cut at the
-same places there. Paragraphs meet on the bands of their MinHash signature,
-colliding ones are verified by their exact Jaccard similarity, and the links'
-connected components are the groups of which only one place stays.
+Long word sequences whose hash is the lowest of its neighbourhood are seeds: a
+passage pasted into another text has the same ones there. Each seed points to
+the first places where its words stand. Around these the two texts are compared
+shingle by shingle, so a passage is judged as a whole and goes to its ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tabreg.llm.components import connected_components
 from tabreg.llm.hashes import mixed, shingle_hashes, window_minima, word_hashes
 from tabreg.llm.tables import per_batch, texts, written
 from tabreg.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
 WINDOW = 16
-BANDS = 2
 LEAST_WORDS = 30
+#: Passages of equal length with a Jaccard similarity of 0.8 share 8 of 9 shingles.
+SHARED = 8
+#: A seed's words, and how many neighbouring ones compete. Two passages of that similarity have 22 equal words in a row, so they share a seed.
+SEED_WORDS = 12
+SEED_WINDOW = 11
+#: Words after a seed's start that tell its places apart; every repeat of 30 words has a seed with so many words behind it.
+WIDE_WORDS = 20
+#: Words compared beyond the outermost seeds.
+REACH = 64
+
+
+def lowest(x: np.ndarray, width: int) -> np.ndarray:
+    """Whether each value is the smallest of some `width` neighbours."""
+    width = min(width, len(x))
+    edge = np.zeros(width - 1, np.uint64)
+    minima = np.concatenate((edge, window_minima(x, width), edge))
+    return ~window_minima(~minima, width) == x  # the highest minimum of the windows around a place is its own value
 
 
 def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -38,120 +53,169 @@ def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     shingles = shingle_hashes(words, list(range(SHINGLE_WORDS)))
     if not len(shingles):
         return shingles, np.zeros(1, np.int64), start, end
-    width = min(WINDOW, len(shingles))
-    edge = np.zeros(width - 1, np.uint64)
-    lowest = np.concatenate((edge, window_minima(shingles, width), edge))
-    cut = ~window_minima(~lowest, width) == shingles  # the highest minimum of the windows around a place is its own hash
+    cut = lowest(shingles, WINDOW)
     cut[0] = True
     return shingles, np.append(np.flatnonzero(cut), len(shingles)), start, end
 
 
-def _signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each paragraph's bands (one MinHash value each), and the hash of its shingles in order."""
-    bands = np.stack([np.minimum.reduceat(mixed(shingles ^ np.uint64(b + 1)), first[:-1]) for b in range(BANDS)])
-    place = np.arange(len(shingles)) - np.repeat(first[:-1], np.diff(first))
-    exact = mixed(np.add.reduceat(mixed(shingles + place.astype(np.uint64)), first[:-1]))
-    return bands.view(np.int64), exact.view(np.int64)
-
-
-def _places(docs: DataFrame) -> DataFrame:
-    """A row for each paragraph and band: the document, the paragraph's number and exact hash, the band's value."""
-    names = ("key", "doc", "n", "exact", "band")
+def _seeds(docs: DataFrame) -> DataFrame:
+    """A row for each seed: its hash, that of the wider sequence from there, the document and the first word's place."""
+    names = ("seed", "wide", "doc", "key", "at")
+    ahead = WIDE_WORDS - SEED_WORDS
 
     def step(batch):
         parts = []
         for key, doc, text in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "text"))):
-            shingles, first, _, _ = paragraphs(text)
-            n = len(first) - 1
-            if n:
-                bands, exact = _signatures(shingles, first)
-                parts.append((np.full(n * BANDS, key), np.full(n * BANDS, doc), np.tile(np.arange(n), BANDS), np.tile(exact, BANDS), bands.ravel()))
+            hashes = shingle_hashes(word_hashes(text)[0], list(range(SEED_WORDS)))
+            if len(hashes):
+                at = np.flatnonzero(lowest(hashes, SEED_WINDOW))
+                later = np.append(hashes, np.zeros(ahead, np.uint64))[at + ahead]
+                seed = hashes[at]
+                parts.append((seed.view(np.int64), mixed(seed + np.uint64(3) * later).view(np.int64), np.full(len(at), doc), np.full(len(at), key), at))
         if parts:
             yield dict(zip(names, map(np.concatenate, zip(*parts))))
 
     last = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
-    return per_batch(docs.select("key", last, "text"), step, "key long, doc long, n int, exact long, band long")
+    return per_batch(docs.select("key", last, "text"), step, "seed long, wide long, doc long, key long, at int")
 
 
-def similar_paragraphs(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Links (a, b) between the exact hashes of different paragraphs of Jaccard similarity 0.8 or more.
+def stretches(at: np.ndarray, other: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, end, other, low, high): shingles [start, end) of a text to compare with [low, high) of another.
 
-    In each band every paragraph is compared with the one of lowest hash.
+    The text has seeds at `at` that stand in the text `other` at `there`.
+    Neighbouring seeds that lead to neighbouring places are one stretch.
     """
-    bands = written(places.groupBy("band").agg(F.min("exact").alias("a"), F.max("exact").alias("b")).where("a <> b").select("band", "a"), "mixed-bands")
-    pairs = places.join(bands, "band").where("exact <> a").select("a", F.col("exact").alias("b")).distinct()
-    pairs = written(pairs, "paragraph-pairs")
-    wanted = written(pairs.select(F.col("a").alias("exact")).union(pairs.select("b")).distinct(), "paragraphs-compared")
-    where = places.groupBy("exact").agg(F.min(F.struct("key", "n")).alias("at")).join(wanted, "exact").groupBy("at.key").agg(F.collect_list("at.n").alias("n"))
+    order = np.lexsort((there, at, other))
+    at, other, there = at[order], other[order], there[order]
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(other) != 0) | (np.diff(at) > REACH) | (np.abs(np.diff(there)) > 2 * REACH))))
+    start, low = (np.maximum(np.minimum.reduceat(x, new) - REACH, 0) for x in (at, there))
+    end, high = (np.maximum.reduceat(x, new) + SEED_WORDS + REACH for x in (at, there))
+    return start, end, other[new], low, high
+
+
+def _earlier_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """For each key the stretches of earlier texts to compare it with, in an array `again`."""
+    place = F.struct("doc", "key", "at")
+    hits = []
+    for by in ("seed", "wide"):
+        spans = places.groupBy(by).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select(by, "first")
+        hits.append(places.join(written(spans, f"first-{by}s"), by).where(F.col("first") != place).select("key", "at", F.col("first.key").alias("other"), F.col("first.at").alias("there")))
+    found = written(hits[0].union(hits[1]), "seeds-again").groupBy("key").agg(F.collect_set(F.struct("at", "other", "there")).alias("x"))
+    names = ("start", "end", "other", "low", "high")
+
+    def chain(batch):
+        parts = []
+        for key, *hit in zip(batch.column("key").to_pylist(), *(batch.column(c) for c in ("at", "other", "there"))):
+            part = stretches(*(x.values.to_numpy().astype(np.int64) for x in hit))
+            parts.append((np.full(len(part[0]), key), *part))
+        if parts:
+            yield dict(zip(("key", *names), map(np.concatenate, zip(*parts))))
 
-    def step(batch):
-        exact, sets = [], []
-        for text, numbers in zip(batch.column("text").to_pylist(), batch.column("n").to_pylist()):
-            shingles, first, _, _ = paragraphs(text)
-            _, hashes = _signatures(shingles, first)
-            for n in numbers:
-                exact.append(int(hashes[n]))
-                sets.append(shingles[first[n] : first[n + 1]].view(np.int64))
-        yield {"exact": exact, "shingles": sets}
-
-    chosen = docs.join(written(where, "paragraphs-looked-up"), "key").dropDuplicates(["key"]).select("text", "n")
-    sets = written(per_batch(chosen, step, "exact long, shingles array<long>"), "paragraph-shingles")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.where(F.size(F.array_intersect("x", "y")) >= SIMILARITY * F.size(F.array_union("x", "y"))).select("a", "b")
-
-
-def cut_repeats(text: str, again: list[int]) -> tuple[str, int, int, int]:
-    """(text left, paragraphs, bytes removed, spans removed) when the paragraphs `again` are repeats."""
-    _, first, start, end = paragraphs(text)
-    repeat = np.zeros(len(first) + 1, np.int8)
-    repeat[np.asarray(again, np.int64) + 1] = 1
-    edge = np.diff(repeat)
+    pairs = per_batch(found.select("key", "x.at", "x.other", "x.there"), chain, "key long, start int, end int, other long, low int, high int")
+    pairs = written(pairs, "stretches")
+    wanted = pairs.select("other", "low", "high").distinct().groupBy(F.col("other").alias("key")).agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
+
+    def look_up(batch):
+        rows = []
+        for key, text, low, high in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "low", "high"))):
+            shingles = shingle_hashes(word_hashes(text)[0], list(range(SHINGLE_WORDS))).astype(np.uint32).view(np.int32)
+            rows += [(key, a, b, shingles[a:b]) for a, b in zip(low, high)]
+        if rows:
+            yield dict(zip(("other", "low", "high", "shingles"), zip(*rows)))
+
+    chosen = docs.join(written(wanted, "stretches-wanted"), "key").dropDuplicates(["key"])
+    known = written(per_batch(chosen.select("key", "text", "low", "high"), look_up, "other long, low int, high int, shingles array<int>"), "earlier-texts")
+    both = written(pairs.join(known, ["other", "low", "high"]), "compared-texts")
+    own = (F.col("other") == F.col("key")).alias("own")
+    return both.groupBy("key").agg(F.collect_list(F.struct("start", "end", "low", own, "shingles")).alias("again"))
+
+
+def similar(found: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches [start, end) of which at least 8 of 9 places are true, as at both ends.
+
+    They go on over at most five changed words, which are up to nine places.
+    """
+    true = np.flatnonzero(found)
+    if not len(true):
+        return
+    parts = [(int(p[0]), int(p[-1]) + 1) for p in np.split(true, np.flatnonzero(np.diff(true) > 2 * SHINGLE_WORDS) + 1)]
+    while parts:
+        low, high = parts.pop()
+        total = np.concatenate(([0], np.cumsum(np.where(found[low:high], 1, -SHARED))))
+        start = np.searchsorted(-np.minimum.accumulate(total), -total)  # the first place from which the sum is not negative
+        end = int((np.arange(len(total)) - start).argmax())
+        inside = low + int(start[end]) + np.flatnonzero(found[low + int(start[end]) : low + end])
+        if len(inside) and inside[-1] - inside[0] + SHINGLE_WORDS >= LEAST_WORDS:
+            a, b = int(inside[0]), int(inside[-1]) + 1
+            yield a, b
+            parts += [(x, y) for x, y in ((low, a), (b, high)) if y - x + SHINGLE_WORDS > LEAST_WORDS]
+
+
+def repeated_words(shingles: np.ndarray, again: pa.StructArray | None) -> list[tuple[int, int]]:
+    """Spans of words that repeat one of the stretches `again` of earlier texts."""
     spans = []
-    for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)):
-        low, high = first[a], min(first[b] + SHINGLE_WORDS - 1, len(start))
-        if high - low >= LEAST_WORDS:
-            spans.append((start[low], end[high - 1]))
-    data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
+    if again is None:
+        return spans
+    mine = shingles.astype(np.uint32).view(np.int32)
+    start, end, low, own, others = again.flatten()
+    for a, b, first, same, other in zip(*(x.to_pylist() for x in (start, end, low, own)), others):
+        other, part = other.values.to_numpy(), mine[a:b]
+        if not len(other):
+            continue
+        order = np.argsort(other, kind="stable")
+        at = order[np.minimum(np.searchsorted(other[order], part), len(other) - 1)]
+        found = other[at] == part
+        if same:
+            found &= first + at < a + np.arange(len(part))
+        spans += [(a + x, a + y + SHINGLE_WORDS - 1) for x, y in similar(found)]
+    return spans
+
+
+def cut_words(text: str, spans: list[tuple[int, int]], start: np.ndarray, end: np.ndarray) -> tuple[str, int, int]:
+    """(text left, bytes removed, spans removed) without the words in `spans`; `start` and `end` are the words' places."""
+    if not spans:
+        return text, 0, 0
+    repeat = np.zeros(len(start) + 2, np.int8)
     for low, high in spans:
+        repeat[low + 1 : high + 1] = 1
+    edge = np.diff(repeat)
+    first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
+    for low, high in zip(start[first], end[last - 1]):
         kept.append(data[at:low])
         at = high
     left = b"".join([*kept, data[at:]])
-    return left.decode("utf-8", "surrogatepass"), len(first) - 1, len(data) - len(left), len(spans)
+    return left.decode("utf-8", "surrogatepass"), len(data) - len(left), len(first)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with repeated passages cut from `text`, and n_paragraphs, n_removed (bytes) and n_spans.
 
-    The place in the document of lowest doc_id stays, and there the first. A
-    passage goes if its repeated paragraphs in a row cover 30 words or more,
-    so shared short lines stay. Null texts are read as empty; texts of fewer
-    than five words have no paragraph. Rows that agree in doc_id and text
-    count as one document; rows without an id come last. Other columns pass
-    through, except that columns named key, again or like the three added
-    ones are replaced.
+    A passage of 30 words or more goes if an earlier place has it too, with at
+    least 8 of 9 of its five-word shingles; shorter repeats stay. Earlier is
+    the lower doc_id, and in a document what comes first. Null texts are read
+    as empty. Rows that agree in doc_id and text count as one document; rows
+    without an id come last. Other columns pass through, except that columns
+    named key, again or like the three added ones are replaced.
     """
     added = ["n_paragraphs", "n_removed", "n_spans"]
     rest = [c for c in docs.columns if c not in ("text", "key", "again", *added)]
     keyed = texts(docs.withColumn("key", F.xxhash64("doc_id", "text")), "key", *rest)
     slim = keyed.select("key", F.col("doc_id").cast("long"), "text")
-    every = _places(slim)
-    repeated = written(every.groupBy("band").agg(F.count("*").alias("many")).where("many > 1").select("band"), "repeated-bands")
-    places = written(every.join(repeated, "band"), "paragraphs")
-
-    links = connected_components(similar_paragraphs(slim, places))
-    at = F.struct("doc", "key", "n")
-    spans = places.groupBy("exact").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    groups = written(spans.join(links, spans.exact == links.node, "left").select("exact", "first", "last", F.coalesce("component", "exact").alias("group")), "paragraph-groups")
-    stays = written(groups.groupBy("group").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <> last").select("group", "first"), "first-places")
-    stays = written(groups.select("exact", "group").join(stays, "group").select("exact", "first"), "paragraphs-kept")
-    again = places.join(stays, "exact").where(F.col("first") != at).groupBy("key").agg(F.collect_set("n").alias("again"))
-
-    marked = keyed.join(written(again, "paragraphs-again"), "key", "left").select(*rest, "text", "again")
+    every = _seeds(slim)
+    repeated = written(every.groupBy("seed").agg(F.count("*").alias("many")).where("many > 1").select("seed"), "repeated-seeds")
+    places = written(every.join(repeated, "seed"), "seeds")
+
+    marked = keyed.join(written(_earlier_texts(slim.select("key", "text"), places), "texts-again"), "key", "left").select(*rest, "text", "again")
     schema = StructType([*marked.drop("again").schema, *(StructField(c, LongType()) for c in added)])
 
     def cut(batches):
         for batch in batches:
-            rows = [cut_repeats(t, a or []) for t, a in zip(batch.column("text").to_pylist(), batch.column("again").to_pylist())]
+            rows = []
+            for text, again in zip(batch.column("text").to_pylist(), batch.column("again")):
+                shingles, first, start, end = paragraphs(text)
+                left, removed, spans = cut_words(text, repeated_words(shingles, again.values), start, end)
+                rows.append((left, len(first) - 1, removed, spans))
             text, *counts = zip(*rows) if rows else [()] * 4
             columns = [*(batch.column(c) for c in rest), pa.array(text, pa.string()), *(pa.array(c, pa.int64()) for c in counts)]
             yield pa.RecordBatch.from_arrays(columns, names=[*rest, "text", *added])

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabreg.llm.hashes import shingle_hashes, window_minima, word_hashes
-from tabreg.llm.passages import cut_repeats, paragraphs, without_repeats
+from tabreg.llm.passages import cut_words, paragraphs, without_repeats
 
 
 def made_up_words(rng, n):
@@ -65,7 +65,37 @@ def test_similar_long_repeats_are_one_group(spark):
 
 def test_cutting_keeps_the_other_bytes():
     text = "é" + made_up_words(random.Random(1), 200)
-    n = len(paragraphs(text)[1]) - 1
-    assert cut_repeats(text, []) == (text, n, 0, 0)
-    left, _, removed, spans = cut_repeats(text, list(range(n)))
-    assert (left, removed, spans) == ("", len(text.encode()), 1)
+    _, _, start, end = paragraphs(text)
+    assert cut_words(text, [], start, end) == (text, 0, 0)
+    assert cut_words(text, [(0, 120), (90, 200)], start, end) == ("", len(text.encode()), 1)
+    words = text.split()
+    left, removed, spans = cut_words(text, [(10, 50), (60, 100)], start, end)
+    assert left.split() == words[:10] + words[50:60] + words[100:] and removed == len(text.encode()) - len(left.encode()) and spans == 2
+
+
+def test_passages_with_a_changed_word_go_to_their_ends(spark):
+    rng = random.Random(5)
+    rows, own = [], {}
+    for i in range(0, 120, 2):
+        passage = made_up_words(rng, rng.choice([30, 60, 80])).split()
+        changed = list(passage)
+        if len(passage) > 30:
+            changed[len(passage) // 2] = "changed"
+        for k, words in ((i, passage), (i + 1, changed)):
+            before, after = made_up_words(rng, 50), made_up_words(rng, 50)
+            rows.append((k, " ".join([before, *words, after])))
+            own[k] = f"{before} {after}".split()
+    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[k] == text for k, text in rows if k % 2 == 0)
+    assert all(found[k].split() == own[k] for k in found if k % 2)
+
+
+def test_a_common_line_does_not_hide_the_passage_around_it(spark):
+    rng = random.Random(6)
+    line = made_up_words(rng, 18)
+    rows = [(i, f"{made_up_words(rng, 40)} {line} {made_up_words(rng, 40)}") for i in range(20)]
+    passage = f"{made_up_words(rng, 6)} {line} {made_up_words(rng, 6)}"
+    rows += [(i, f"{made_up_words(rng, 40)} {passage} {made_up_words(rng, 40)}") for i in (30, 31, 32)]
+    found = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == text for i, text in rows[:21])
+    assert [len(found[i].split()) for i in (31, 32)] == [80, 80]
