@@ -19,7 +19,7 @@ from tabreg.llm.tables import per_batch, written
 from tabreg.sources.tables import read_table
 
 TRAINING_ROWS = 20_000
-LEAST_SHARE = 0.005
+LEAST_RECORDS = 2
 EVIDENCE = 200
 SMOOTHING = 20.0
 FEATURES = 1 << 16
@@ -39,18 +39,18 @@ def trigrams(text: str) -> np.ndarray:
 def text_model(records: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and, for each trigram, its log probability in each of them.
 
-    Fitted on about `training_rows` labelled records, chosen by a hash of the
-    text. A language is a declared value of at least `LEAST_SHARE` of the
-    labelled records. The last column is "und": every trigram alike.
+    A language is a value that at least `LEAST_RECORDS` records declare, however
+    many others there are. Each is fitted on an equal share of about
+    `training_rows` records, chosen by a hash of the text, or on all it has.
+    The last column is "und": every trigram alike.
     """
     labelled = records.where("declared is not null and text is not null")
-    shares = {r.declared: r.n for r in labelled.groupBy("declared").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(int(1 / LEAST_SHARE)).collect()}
-    total = sum(shares.values())
-    names = sorted(k for k, n in shares.items() if n >= LEAST_SHARE * total)
+    sizes = {r.declared: r.n for r in labelled.groupBy("declared").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_RECORDS).collect()}
+    names = sorted(sizes)
     counts = np.zeros((FEATURES, len(names) + 1))
     if names:
-        every = max(1, total // training_rows)
-        sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).where(F.col("declared").isin(names))
+        every = F.create_map(*(F.lit(x) for k in names for x in (k, max(1, sizes[k] * len(names) // training_rows))))
+        sample = labelled.where(F.col("declared").isin(names)).where(F.pmod(F.xxhash64("text"), every[F.col("declared")]) == 0)
 
         def step(batch):
             declared = np.array(batch.column("declared").to_pylist(), object)

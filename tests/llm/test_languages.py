@@ -29,6 +29,15 @@ def test_held_out_labels_and_odd_rows(spark):
     assert kept == {*truth, 1003, 1004, None}
 
 
+def test_a_rare_language_stays_known_among_many_other_texts(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(WORDS["aa"], k=30)), "aa", "src") for i in range(2000)]
+    rows += [(i, " ".join(rng.choices(WORDS["cc"], k=60)), "cc", "src") for i in range(3000, 3006)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.language for r in identify(document_records(docs), ["doc_id"], training_rows=200).collect()}
+    assert all(found[i] == lang for i, _, lang, _ in rows)
+
+
 def test_empty_table(spark):
     docs, _ = corpus(spark)
     assert identify(document_records(docs.limit(0)), ["doc_id"]).collect() == []
