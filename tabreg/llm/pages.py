@@ -86,10 +86,15 @@ def parse(page: str) -> list:
     return root
 
 
-def expression(node: list) -> list:
-    """The element as [label, quantifier, text, children]: text is 0 for none, -1 for a slot, else a checksum."""
+def expression(node: list, page: int = 0) -> list:
+    """The element as [label, quantifier, text, children].
+
+    `text` is 0 for none, -1 for a slot, else a checksum above 32 bits that tell
+    the page (`page`, by default from `node`) or are 0 once several pages have the text.
+    """
+    page = page or zlib.crc32(json.dumps(node).encode()) | 1
     words = " ".join("".join(c for c in node[1:] if isinstance(c, str)).split())
-    return [node[0], "", zlib.crc32(words.encode("utf-8", "surrogatepass")) + 1 if words else 0, folded([expression(c) for c in node[1:] if isinstance(c, list)])]
+    return [node[0], "", (zlib.crc32(words.encode("utf-8", "surrogatepass")) + 1 << 32) + page if words else 0, folded([expression(c, page) for c in node[1:] if isinstance(c, list)])]
 
 
 def folded(parts: list) -> list:
@@ -108,7 +113,8 @@ def united(a: list, b: list) -> list:
     """One expression for two parts of the same label."""
     signs = set(a[1] + b[1])
     quantifier = "*" if "*" in signs or {"?", "+"} <= signs else "".join(signs)
-    return [a[0], quantifier, a[2] if a[2] == b[2] else -1, aligned(a[3], b[3])]
+    text = a[2] if a[2] == b[2] else a[2] >> 32 << 32 if a[2] >> 32 == b[2] >> 32 else -1
+    return [a[0], quantifier, text, aligned(a[3], b[3])]
 
 
 def aligned(xs: list, ys: list) -> list:
@@ -131,7 +137,7 @@ def article_paths(wrapper: list) -> set[str]:
     """Element paths of a host's wrapper that hold its articles.
 
     Those are what lies in article or main elements. A host without them has
-    its articles wherever text differs from page to page.
+    its articles wherever text is not the same on several pages.
     """
     marked, loose = set(), set()
 
@@ -142,7 +148,7 @@ def article_paths(wrapper: list) -> set[str]:
             return
         if inside:
             marked.add(path)
-        elif text == -1:
+        elif text & 0xFFFFFFFF:
             loose.add(path)
         for child in children:
             walk(child, path, inside)

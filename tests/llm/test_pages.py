@@ -40,5 +40,13 @@ def test_articles_of_marked_and_loose_pages(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
+def test_elements_that_one_page_alone_has_stay(spark):
+    rows = [(i, f"https://b.org/{i}", LOOSE.replace("{0}", str(i))) for i in range(5)]
+    quoted = LOOSE.replace("{0}", "9").replace("</p></div>", "</p><blockquote>Only here</blockquote></div>")
+    rows += [(9, "https://b.org/9", quoted), (10, "https://b.org/copy", quoted)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[9] == found[10] == "Story 9 goes on 9. Only here" and found[1] == "Story 1 goes on 1."
+
+
 def test_paths_outside_the_frame():
     assert article_paths(expression(parse("<main><p>x</p><nav>y</nav></main>"))) == {"//main", "//main/p"}
