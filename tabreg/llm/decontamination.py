@@ -20,6 +20,8 @@ from tabreg.sources.tables import read_table
 MASKS = ([0, 1, 3, 6, 7, 8], [0, 1, 4, 6, 8, 9], [0, 1, 2, 3, 4, 5], [0, 2, 3, 6, 7, 9])
 LEAST_WORDS = 10
 LEAST_SHARE = 0.5
+#: So many words are a leak, however long the item is.
+ENOUGH_WORDS = 30
 BLOCK_CHARS = 20_000_000
 _FILTER_BITS = 22
 
@@ -58,7 +60,7 @@ class SeedIndex:
             equal = words[low:high] == other[low - shift : high - shift]
             start, end = longest(equal)
             n = int(equal[start:end].sum())
-            if end - start >= max(LEAST_WORDS, LEAST_SHARE * len(other)) and n > best.get(item, (0, 0, 0, 0))[3]:
+            if end - start >= max(LEAST_WORDS, min(ENOUGH_WORDS, LEAST_SHARE * len(other))) and n > best.get(item, (0, 0, 0, 0))[3]:
                 best[item] = (self.ids[item], low + start, end - start, n)
         return sorted(best.values())
 
@@ -77,7 +79,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     `docs` has doc_id and text, `items` item_id and text. Returns doc_id,
     item_id, first_word, n_words, n_equal, one row for each item in a document:
     at least 80% of the words compared are equal, and they cover half of the
-    item and ten words or more. Items of fewer than ten words cannot be told
+    item or 30 words, and ten words or more. Items of fewer than ten words cannot be told
     from chance and are not searched. Words are compared without case and
     punctuation. Null texts are empty; a null or repeated id is reported like
     any other. Items are sent to the tasks in blocks of about `BLOCK_CHARS`

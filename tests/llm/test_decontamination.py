@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tabreg.llm import decontamination
-from tabreg.llm.decontamination import benchmark_overlaps, longest, without_benchmark
+from tabreg.llm.decontamination import SeedIndex, benchmark_overlaps, longest, without_benchmark
+from tabreg.llm.hashes import word_hashes
 
 
 def made_up_words(rng, n):
@@ -48,3 +49,9 @@ def test_longest_stretch_against_all_stretches():
         fits = [b - a for a in range(len(equal) + 1) for b in range(a, len(equal) + 1) if equal[a:b].sum() >= 0.8 * (b - a)]
         start, end = longest(equal)
         assert end - start == max(fits) and equal[start:end].sum() >= 0.8 * (end - start)
+
+
+def test_a_long_passage_of_a_longer_item_is_found():
+    item = [f"w{i}" for i in range(250)]
+    words = word_hashes(" ".join(["before"] * 20 + item[50:150] + ["after"] * 20))[0]
+    assert [(i, equal) for i, _, _, equal in SeedIndex([(7, " ".join(item))]).overlaps(words)] == [(7, 100)]
