@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from tabreg.llm.tables import per_batch, written
 from tabreg.session import run_folder
 from tabreg.sources.tables import read_table, stream_location
-from tabreg.streaming.scoring import STATE_STORE
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
@@ -39,7 +38,9 @@ LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 2
 SYMBOLS = b"#$%&*|"
-TEXTS_PER_STATE = 200
+TEXTS_PER_STATE = 100
+# Some 60 bytes a text, spread over the executors, so the state fits in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _CAPITALS = bytes(range(65, 91))
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _HELD_AT_ONCE = 100_000
@@ -154,7 +155,9 @@ def count_masks(docs: DataFrame, labels: DataFrame, folder: str, texts: int) ->
     flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")]
     labelled = _measured(docs).join(known, "doc_id", "left").select("text", "doc_id", "part", "mask", *flags)
     # Nulls would turn ids into floating numbers in pandas, so ids travel as text.
-    keyed = _collapsed(labelled).select(F.pmod(F.xxhash64("text"), F.lit(groups)).alias("group"), "text", F.col("doc_id").cast("string"), "part", "mask", "good", "toxic", "n", "first")
+    # Copies need no state, so they may be counted in any group.
+    place = F.when(F.col("first"), F.xxhash64("text")).otherwise(F.xxhash64(F.spark_partition_id(), "part", "mask", "good", "toxic"))
+    keyed = _collapsed(labelled).select(F.pmod(place, F.lit(groups)).alias("group"), "text", F.col("doc_id").cast("string"), "part", "mask", "good", "toxic", "n", "first")
     changes = keyed.groupBy("group").applyInPandasWithState(_update_originals, _COUNTS, "originals string", "update", "NoTimeout")
 
     def add(batch: DataFrame, epoch: int) -> None:
