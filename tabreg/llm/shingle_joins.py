@@ -36,7 +36,7 @@ from tabreg.sources.tables import read_table
 SHINGLE_WORDS = 4
 PERCENT = 85
 FREQUENT_BITS = 1 << 27
-LEAST_FREQUENT = 50
+LEAST_FREQUENT = 8
 _HELD_AT_ONCE = 4_000_000
 _BYTES_AT_ONCE = 1 << 18
 _SPACES = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
@@ -85,7 +85,7 @@ def _table(columns: dict, schema: str) -> pa.RecordBatch:
 
 
 _SURVEY = "doc_id long, set long, n long, found array<long>, times array<long>"
-_PREFIXES = "group long, set long, n int, prefix array<long>"
+_PREFIXES = "group long, set long, n int, last long, prefix array<long>"
 
 
 def _surveyed(docs: DataFrame) -> DataFrame:
@@ -129,7 +129,11 @@ def _frequent(survey: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(group, set, n, prefix) of every set, once per task. Group numbers grow with the number of rare shingles in the prefix."""
+    """(group, set, n, last, prefix) of every set, once per task.
+
+    Group numbers grow with the number of rare shingles in the prefix, and
+    `last` with the place of its last shingle in the order of all shingles.
+    """
     bitmap = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
@@ -146,8 +150,9 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 length = n + 1 - -(-PERCENT * n // 100)
                 rare = s[~common][:length]
                 prefix = np.concatenate([rare, s[common][: length - len(rare)]])
-                rows.append((min(len(rare).bit_length(), 15) << 59 | _key(prefix, n) >> 5, key, n, prefix.view(np.int64)))
-            yield _table(dict(enumerate(list(zip(*rows)) or [()] * 4)), _PREFIXES)
+                last = int(len(rare) < length) << 62 | int(prefix[-1]) >> 2
+                rows.append((min(len(rare).bit_length(), 15) << 59 | _key(prefix, n) >> 5, key, n, last, prefix.view(np.int64)))
+            yield _table(dict(enumerate(list(zip(*rows)) or [()] * 5)), _PREFIXES)
 
     return docs.mapInArrow(run, _PREFIXES)
 
@@ -179,12 +184,39 @@ def _similar(pairs: DataFrame, docs: DataFrame, survey: DataFrame) -> DataFrame:
     return written(per_batch(both, step, "a long, b long"), "links")
 
 
+def _can_reach(a: str, b: str) -> Column:
+    """Can list entries `a` and `b` belong to similar sets?
+
+    If theirs is the first shingle that two sets share, no more than the
+    smaller `left` can be in common.
+    """
+    n, other = F.col(f"{a}.n"), F.col(f"{b}.n")
+    common = F.least(f"{a}.left", f"{b}.left", n, other)
+    return (100 + PERCENT) * common >= PERCENT * (n + other)
+
+
+def _close_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs of groups (x, y) whose prefixes have enough in common.
+
+    What the prefix that ends first shares with the other set, it shares with
+    the other prefix. So no more can be in common than that and its own rest.
+    """
+    for side in "xy":
+        part = groups.select(F.col("group").alias(side), F.struct("n", "last", "prefix").alias(f"{side}_group"))
+        pairs = pairs.join(part, side)
+    x, y = F.col("x_group"), F.col("y_group")
+    shared = F.size(F.array_intersect(x["prefix"], y["prefix"]))
+    rest_x, rest_y = x["n"] - F.size(x["prefix"]), y["n"] - F.size(y["prefix"])
+    rest = F.when(x["last"] < y["last"], rest_x).when(x["last"] > y["last"], rest_y).otherwise(F.greatest(rest_x, rest_y))
+    return pairs.where((100 + PERCENT) * (shared + rest) >= PERCENT * (x["n"] + y["n"])).drop("x_group", "y_group")
+
+
 def _size_step(n: Column) -> Column:
     """Sizes in steps of about 3 %."""
     return F.floor(F.log(n.cast("double")) * float(1 / np.log(1.03))).cast("int")
 
 
-def _cross_pairs(lists: DataFrame, members: DataFrame) -> DataFrame:
+def _cross_pairs(lists: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets in one list and different components that can still reach the threshold.
 
     `members` tells the component of every set in a group. Within a list only
@@ -193,27 +225,24 @@ def _cross_pairs(lists: DataFrame, members: DataFrame) -> DataFrame:
     """
     rows = lists.join(members.select("group", "component").distinct(), "group")
     several = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("group", "component")).alias("first")).where("low <> high")
-    # With the first shared shingle at its place, no more than `left` can be in common.
-    left = F.col("n") - F.col("place")
     rows = written(rows.join(several.select("shingle", F.col("first.component").alias("main")), "shingle").select(
-        "shingle", "group", "n", "component", left.alias("left"), (F.col("component") != F.col("main")).alias("outside")
+        "shingle", "group", "n", "left", "component", (F.col("component") != F.col("main")).alias("outside")
     ), "open-lists")
     entry = F.struct("group", "n", "component", "left", "outside")
     smaller = rows.where((100 + PERCENT) * F.col("left") >= 2 * PERCENT * F.col("n")).select("shingle", _size_step(F.col("n")).alias("size"), entry.alias("s"))
     least = F.ceil(F.col("n") * PERCENT / 100).cast("int")
     most = F.least(F.col("n"), F.floor((100 + PERCENT) * F.col("left") / PERCENT).cast("int") - F.col("n"))
     larger = rows.where(most >= least).select("shingle", F.explode(F.sequence(_size_step(least), _size_step(most))).alias("size"), entry.alias("l"))
-    reach = (100 + PERCENT) * F.least("s.left", "l.left") >= PERCENT * (F.col("s.n") + F.col("l.n"))
-    fits = (F.col("s.component") != F.col("l.component")) & (F.col("s.n") <= F.col("l.n")) & reach
+    fits = (F.col("s.component") != F.col("l.component")) & (F.col("s.n") <= F.col("l.n")) & _can_reach("s", "l")
     on = ["shingle", "size"]
     pairs = smaller.where("s.outside").join(larger, on).where(fits).union(smaller.where("not s.outside").join(larger.where("l.outside"), on).where(fits))
-    pairs = pairs.select(*[F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "sl" for c in ("group", "component")]).distinct()
+    near = _close_groups(written(pairs.select(F.col("s.group").alias("x"), F.col("l.group").alias("y"), F.col("s.component").alias("cx"), F.col("l.component").alias("cy")).distinct(), "group-pairs"), groups)
 
-    def side(name: str, new: str) -> DataFrame:
-        return members.select(F.col("group").alias(f"group_{name}"), F.col("component").alias(f"component_{name}"), F.col("set").alias(new))
+    def side(group: str, component: str, new: str) -> DataFrame:
+        return members.select(F.col("group").alias(group), F.col("component").alias(component), F.col("set").alias(new))
 
-    found = pairs.join(side("s", "x"), ["group_s", "component_s"]).join(side("l", "y"), ["group_l", "component_l"])
-    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    found = near.join(side("x", "cx", "s"), ["x", "cx"]).join(side("y", "cy", "l"), ["y", "cy"])
+    return found.select(F.least("s", "l").alias("a"), F.greatest("s", "l").alias("b"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -233,19 +262,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     prefixes = written(_prefixes(named, _frequent(survey)), "prefixes")
     members = prefixes.select("group", "set").distinct()
     groups = written(prefixes.groupBy("group").agg(
-        F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.min("set").alias("head"), (F.min("set") != F.max("set")).alias("several")
+        F.first("n").alias("n"), F.first("last").alias("last"), F.first("prefix").alias("prefix"), F.min("set").alias("head"), (F.min("set") != F.max("set")).alias("several")
     ), "groups")
-    entries = groups.select("group", "n", "several", F.posexplode("prefix").alias("place", "shingle"))
+    entries = groups.select("group", "n", "several", F.posexplode("prefix").alias("place", "shingle")).withColumn("left", F.col("n") - F.col("place")).drop("place")
     shared = entries.groupBy("shingle").agg(F.min("group").alias("chosen"), F.max("group").alias("other"), F.bool_or("several").alias("several"))
     lists = written(entries.drop("several").join(shared.where("chosen <> other or several").select("shingle", "chosen"), "shingle"), "lists")
 
     heads = groups.select(F.col("group").alias("chosen"), F.col("head").alias("b"))
-    compared = lists.select("group", "chosen").distinct()
-    first = members.select("group", F.col("set").alias("a")).join(compared, "group").join(heads, "chosen").where("a <> b").select("a", "b")
+    same_list = (F.col("l.shingle") == F.col("c.shingle")) & (F.col("l.chosen") == F.col("c.group"))
+    compared = lists.alias("l").join(lists.alias("c"), same_list & _can_reach("l", "c")).select(F.col("l.group").alias("x"), F.col("l.chosen").alias("y")).distinct()
+    compared = _close_groups(compared, groups).select(F.col("x").alias("group"), F.col("y").alias("chosen"))
+    first = members.select("group", F.col("set").alias("a")).join(compared, "group").join(heads, "chosen").select("a", "b")
+    inside = members.select(F.col("group").alias("chosen"), F.col("set").alias("a")).join(heads, "chosen").select("a", "b")
+    first = first.union(inside).where("a <> b")
     links = _similar(first, named, sets)
     component = connected_components(links)
     placed = written(members.join(component, members.set == component.node, "left").select("group", "set", F.coalesce("component", "set").alias("component")), "members")
-    more = _similar(_cross_pairs(lists, placed), named, sets)
+    more = _similar(_cross_pairs(lists, placed, groups), named, sets)
 
     component = connected_components(links.union(more))
     classes = sets.where("n > 0 and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("least"))

@@ -51,7 +51,7 @@ def _corpus():
     return [(int(i), t) for i, t in zip(rng.permutation(len(texts)) * 3, texts)]
 
 
-@pytest.mark.parametrize("frequent", [3, 50])
+@pytest.mark.parametrize("frequent", [3, 30])
 def test_equals_comparing_all_pairs(spark, monkeypatch, frequent):
     monkeypatch.setattr(shingle_joins, "LEAST_FREQUENT", frequent)
     rows = _corpus()
