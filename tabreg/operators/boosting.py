@@ -355,6 +355,7 @@ class Growth:
     """
 
     def __init__(self, spark: SparkSession, table: DataFrame, layout: Layout, models: list, base: dict, params: dict, refresh: int = 10):
+        ship_package(spark)
         self.spark, self.layout, self.models, self.params, self.refresh = spark, layout, models, params, refresh
         self.p, self.q = layout.n_numeric, len(layout.offsets)
         # One more bin per categorical column for values outside its vocabulary, and one for all rows of a node.
@@ -453,17 +454,17 @@ class Growth:
 
     def accept(self, g: np.ndarray, n: np.ndarray, r2: np.ndarray) -> None:
         """Take the merged histograms of the open nodes and open the next ones, or finish the trees."""
-        width, slot = int(self.starts[-1]), 0
-        depth, penalty = int(self.params["max_depth"]), self.leaf_penalty
+        slot, depth, penalty = 0, int(self.params["max_depth"]), self.leaf_penalty
+        g, n = g.reshape(-1, int(self.starts[-1])), n.reshape(-1, int(self.starts[-1]))
+        splits = self._best_splits(g, n, r2.reshape(g.shape)[:, -1])
         for m in self.models:
             nodes = self.nodes[m]
             for i in self.open[m]:
-                here = slice(slot * width, (slot + 1) * width)
-                slot += 1
                 node = nodes[i]
-                node.seen, node.total = True, (g[here][-1], n[here][-1])
+                node.seen, node.total = True, (g[slot, -1], n[slot, -1])
                 if depth < 0 or node.depth < depth:
-                    node.split = self._best_split(g[here], n[here], r2[here][-1])
+                    node.split = splits[slot]
+                slot += 1
                 if node.split:
                     node.children = (len(nodes), len(nodes) + 1)
                     for total in (node.split.left, node.split.right):
@@ -508,38 +509,44 @@ class Growth:
         ready = sorted((i for i in frontier if nodes[i].children), key=lambda i: -nodes[i].split.gain)
         return taken, taken + ready[: left - 1]
 
-    def _best_split(self, g: np.ndarray, n: np.ndarray, r2: float) -> Split | None:
-        """The split of highest gain above gamma; ties go to the earlier feature, then the lower threshold."""
-        total, rows, penalty, best = g[-1], n[-1], self.leaf_penalty, None
-        if rows < 2 or r2 - total * total / rows <= 1e-12 * max(r2, 1e-300):
-            return None
-        floor = float(self.params.get("gamma", 0.0))
-        for c in range(self.p + self.q):
-            numeric, here = c < self.p, slice(self.starts[c], self.starts[c + 1])
-            some = np.flatnonzero(n[here] if numeric else n[here][:-1])
-            gs, ns = g[here][some], n[here][some]
-            if numeric:
-                gl, nl = np.cumsum(gs)[:-1], np.cumsum(ns)[:-1]
-                gr, nr = total - gl, rows - nl
-            else:
-                gr, nr = gs, ns
-                gl, nl = total - gr, rows - nr
-            fits = (nl >= self.least_rows) & (nr >= self.least_rows)
-            if not fits.any():
-                continue
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = np.where(fits, gl * gl / (nl + penalty) + gr * gr / (nr + penalty) - total * total / (rows + penalty), -np.inf)
-            k = int(np.argmax(gain))
-            if gain[k] <= max(floor, best.gain if best else 0.0):
-                continue
-            if numeric:
-                values = self.layout.bin_values[c]
-                threshold = 0.5 * (values[some[k]] + values[some[k + 1]])
-                cut, feature = int(np.searchsorted(values, threshold, side="right")) - 1, c
-            else:
-                threshold, cut, feature = 0.5, int(some[k]), self.layout.offsets[c - self.p] + int(some[k])
-            best = Split(float(gain[k]), c, cut, feature, float(threshold), (gl[k], nl[k]), (gr[k], nr[k]))
-        return best
+    def _best_splits(self, g: np.ndarray, n: np.ndarray, r2: np.ndarray) -> list[Split | None]:
+        """Each node's split of highest gain above gamma; ties go to the earlier feature, then the lower threshold.
+
+        `g` and `n` hold one node a row, so that a column's cuts are searched for all nodes at once.
+        """
+        total, rows, penalty, nodes = g[:, -1], n[:, -1], self.leaf_penalty, np.arange(len(g))
+        gain = np.full(len(g), max(float(self.params.get("gamma", 0.0)), 0.0))
+        column, cut = np.full(len(g), -1), np.zeros(len(g), np.int64)
+        left_sum, left_rows = np.zeros(len(g)), np.zeros(len(g))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            parent = total * total / (rows + penalty)
+            for c in range(self.p + self.q):
+                numeric = c < self.p
+                here = slice(self.starts[c], self.starts[c + 1] - (not numeric))
+                gs, ns = g[:, here], n[:, here]
+                if not gs.shape[1]:
+                    continue
+                gl, nl = (np.cumsum(gs, axis=1), np.cumsum(ns, axis=1)) if numeric else (total[:, None] - gs, rows[:, None] - ns)
+                gr, nr = total[:, None] - gl, rows[:, None] - nl
+                found = gl * gl / (nl + penalty) + gr * gr / (nr + penalty) - parent[:, None]
+                found = np.where((ns > 0) & (nl >= self.least_rows) & (nr >= self.least_rows), found, -np.inf)
+                k = np.argmax(found, axis=1)
+                better = found[nodes, k] > gain
+                gain = np.where(better, found[nodes, k], gain)
+                column, cut = np.where(better, c, column), np.where(better, k, cut)
+                left_sum, left_rows = np.where(better, gl[nodes, k], left_sum), np.where(better, nl[nodes, k], left_rows)
+            unequal = (rows >= 2) & (r2 - total * total / rows > 1e-12 * np.maximum(r2, 1e-300))
+        return [self._split(float(gain[i]), int(column[i]), int(cut[i]), n[i], (left_sum[i], left_rows[i]), total[i], rows[i]) if unequal[i] and column[i] >= 0 else None for i in nodes]
+
+    def _split(self, gain: float, c: int, cut: int, n: np.ndarray, left: tuple, total: float, rows: float) -> Split:
+        if c < self.p:
+            values = self.layout.bin_values[c]
+            following = cut + 1 + int(np.argmax(n[self.starts[c] + cut + 1 : self.starts[c + 1]] > 0))
+            threshold, feature = 0.5 * (values[cut] + values[following]), c
+            cut = int(np.searchsorted(values, threshold, side="right")) - 1
+        else:
+            threshold, feature = 0.5, self.layout.offsets[c - self.p] + cut
+        return Split(gain, c, cut, feature, float(threshold), left, (total - left[0], rows - left[1]))
 
     def _update_predictions(self) -> None:
         models, pending, first = self.models, self.pending, 3 + self.p + self.q
@@ -586,7 +593,6 @@ def _finished_tree(nodes: list[Node], values: list[float]) -> Tree:
 
 def grow(spark: SparkSession, growths: Sequence[Growth]) -> None:
     """Finish all `growths`. One Spark job a pass serves every one that is still growing."""
-    ship_package(spark)
     while active := [x for x in growths if not x.finished]:
         passes, ends = [], [0]
         for x in active:
