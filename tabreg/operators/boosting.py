@@ -4,9 +4,9 @@ Each numeric feature is binned once by its exact distinct prepared values
 (quantile cut points when there are more than MAX_EXACT_BINS) and each
 categorical column by its vocabulary. Every pass is one Spark job: tasks build
 histograms of the open nodes with NumPy, and the driver picks the splits from
-their sums. Their size depends on bins and nodes but not on rows; large ones are
-summed in Spark first. All cross-validation folds, the final model
-and several specifications grow in the same passes.
+their sums, whose size depends on bins and nodes but not on rows. All
+cross-validation folds, the final model and several specifications grow in the
+same passes.
 
 Running predictions are written as a new table every few trees (in the shared
 checkpoint folder), so a pass never replays more than those, and lineage stays
@@ -24,13 +24,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -337,17 +337,20 @@ def _columns(batch, first: int, n: int) -> np.ndarray:
     return np.column_stack([batch.column(first + i).to_numpy(zero_copy_only=False) for i in range(n)])
 
 
-# Tasks' histograms go to the driver as they are while they have no more entries than
-# this (256 MB); a grouped sum merges larger ones first. The sums are the same.
-DIRECT_MERGE_LIMIT = 8_000_000
-HIST_SCHEMA = "key long, g double, n long, r2 double"
+def _added(a: dict, b: dict) -> dict:
+    """Sums of two tasks' histograms, by growing model."""
+    return {k: tuple(x + y for x, y in zip(a[k], b[k])) if k in a and k in b else a.get(k, b.get(k)) for k in a | b}
 
 
 class Growth:
     """The ensembles of one job while they grow, one tree of every model at a time.
 
     Model 0 learns from all rows, model m from the rows outside fold m. The
-    working table holds each row's bins and every model's running prediction.
+    working table holds rows in blocks of arrays: fold, label, hash, bins and
+    every model's running prediction. It is an RDD, since a pass is imperative
+    work on whole blocks and planning a query for each would cost more than
+    the pass. Each tree adds its values to the blocks, and every few trees they
+    are written, so a lost task replays those at most.
     Each pass looks for the best splits of the nodes in `open`. Trees with a
     leaf budget take splits in order of gain: the nodes that could still come
     within the budget are looked at ahead of their turn, and `_taken` replays
@@ -364,9 +367,9 @@ class Growth:
         self.leaf_penalty = float(params.get("reg_lambda", 0.0))
         self.least_rows = max(int(params.get("min_samples_leaf", 1)), 1)
         self.trees = {m: [] for m in models}
-        self.pending = {m: [] for m in models}
+        self.stale, self.unwritten = [], 0
         self.work, self.version = run_folder(spark, "boosting"), 0
-        self.table = self._write(self._binned(table, base))
+        self.blocks = self._write(self._binned(table, base))
         self._new_trees()
 
     @property
@@ -380,7 +383,6 @@ class Growth:
     def _binned(self, table: DataFrame, base: dict) -> DataFrame:
         p, q, bins, sizes = self.p, self.q, self.layout.bin_values, self.sizes
         start = [float(base[m]) for m in self.models]
-        schema = ", ".join(["_fold int, _y double, _h long"] + [f"_b{i} int" for i in range(p + q)] + [f"_F{i} double" for i in range(len(start))])
 
         def fn(batches):
             import pyarrow as pa
@@ -389,29 +391,29 @@ class Growth:
                 values = _columns(b, 3, p + q)
                 numbers = [np.minimum(np.searchsorted(bins[i], values[:, i]), sizes[i] - 1) for i in range(p)]
                 numbers += [np.where(values[:, i] < 0, sizes[i] - 1, values[:, i]) for i in range(p, p + q)]
-                arrays = [b.column(0), b.column(1), b.column(2).cast(pa.int64())]
-                arrays += [pa.array(x.astype(np.int32)) for x in numbers] + [pa.array(np.full(b.num_rows, f)) for f in start]
-                yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in schema.split(", ")])
+                fold, y, h = (b.column(i).to_numpy() for i in range(3))
+                places = np.column_stack(numbers).astype(np.int32) if numbers else np.zeros((b.num_rows, 0), np.int32)
+                block = fold, y, h, places, np.repeat(np.array(start)[:, None], b.num_rows, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], names=["block"])
 
         # Between ten thousand and a million rows per task.
         rows = table.count()
         parts = max(min(self.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_SMALL_TASK)), -(-rows // 1_000_000), 1)
-        return table.repartition(parts).mapInArrow(fn, schema)
+        return table.repartition(parts).mapInArrow(fn, "block binary")
 
-    def _write(self, df: DataFrame) -> DataFrame:
+    def _write(self, df: DataFrame) -> RDD:
         path = f"{self.work}/v{self.version}"
         df.write.parquet(path)
         # The written table cuts lineage; the cached copy only saves re-reading it each pass.
-        table = self.spark.read.schema(df.schema).parquet(path)
-        self.tasks = table.rdd.getNumPartitions()
-        return table.persist(StorageLevel.MEMORY_AND_DISK)
+        table = self.spark.read.schema("block binary").parquet(path)
+        return table.rdd.map(lambda row: pickle.loads(row[0])).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def histograms(self, offset: int) -> tuple[DataFrame, int]:
-        """Every task's histograms of the open nodes, with keys from `offset` on, and the key after the last."""
-        models, pending, starts = self.models, self.pending, self.starts
+    def histograms(self, name: int) -> RDD:
+        """Every task's histograms of the open nodes under `name`: residual sums and rows by node and bin, squares by node."""
+        models, starts = self.models, self.starts
         columns, width = self.p + self.q, int(self.starts[-1])
         routes = {m: _routes(self.nodes[m], self.p) for m in models}
-        lr, subsample = float(self.params["learning_rate"]), float(self.params.get("subsample", 1.0))
+        subsample = float(self.params.get("subsample", 1.0))
         seed, tree_no = int(self.params.get("random_state", 0) or 0), len(self.trees[models[0]])
         slots, n_slots = {}, 0
         for m in models:
@@ -419,13 +421,9 @@ class Growth:
             slots[m][self.open[m]] = np.arange(n_slots, n_slots + len(self.open[m]))
             n_slots += len(self.open[m])
 
-        def fn(batches):
-            import pyarrow as pa
-
+        def fn(blocks):
             g, n, r2 = np.zeros(n_slots * width), np.zeros(n_slots * width), np.zeros(n_slots)
-            for batch in batches:
-                fold, y, h = (batch.column(i).to_numpy() for i in range(3))
-                bins = _columns(batch, 3, columns).astype(np.int64)
+            for fold, y, h, bins, predicted in blocks:
                 flat = np.column_stack([bins, np.zeros(len(y), np.int64)]) + starts[:-1]
                 sampled = np.ones(len(y), dtype=bool)
                 if subsample < 1.0:
@@ -435,28 +433,24 @@ class Growth:
                     use = np.flatnonzero((slot >= 0) & sampled & ((fold != m) | (m == 0)))
                     if len(use) == 0:
                         continue
-                    slot, chosen = slot[use], bins[use]
-                    r = y[use] - batch.column(3 + columns + i).to_numpy()[use]
-                    for tree in pending[m]:
-                        r -= lr * tree["value"][_node_of(tree, chosen)]
+                    slot, r = slot[use], (y - predicted[i])[use]
                     low, high = slot.min(), slot.max() + 1
                     keys, own = ((slot - low)[:, None] * width + flat[use]).ravel(), slice(low * width, high * width)
                     g[own] += np.bincount(keys, np.repeat(r, columns + 1), (high - low) * width)
                     n[own] += np.bincount(keys, minlength=(high - low) * width)
                     r2[low:high] += np.bincount(slot - low, r * r, high - low)
-            some = np.flatnonzero(n)
-            squares = np.where(some % width == width - 1, r2[some // width], 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some + offset), pa.array(g[some]), pa.array(n[some].astype(np.int64)), pa.array(squares)], names=["key", "g", "n", "r2"]
-            )
+            yield {name: (g, n, r2)}
 
-        return self.table.mapInArrow(fn, HIST_SCHEMA), offset + n_slots * width
+        return self.blocks.mapPartitions(fn)
 
     def accept(self, g: np.ndarray, n: np.ndarray, r2: np.ndarray) -> None:
         """Take the merged histograms of the open nodes and open the next ones, or finish the trees."""
+        for blocks in self.stale:
+            blocks.unpersist()
+        self.stale = []
         slot, depth, penalty = 0, int(self.params["max_depth"]), self.leaf_penalty
         g, n = g.reshape(-1, int(self.starts[-1])), n.reshape(-1, int(self.starts[-1]))
-        splits = self._best_splits(g, n, r2.reshape(g.shape)[:, -1])
+        splits = self._best_splits(g, n, r2)
         for m in self.models:
             nodes = self.nodes[m]
             for i in self.open[m]:
@@ -475,18 +469,19 @@ class Growth:
             self.open[m] = [c for i in ahead for c in nodes[i].children if not nodes[c].seen]
         if any(self.open.values()):
             return
+        grown = []
         for m in self.models:
             nodes = self.nodes[m]
             taken = set(self._taken(nodes)[0])
             kept = [n if i in taken else Node(n.total, n.depth) for i, n in enumerate(nodes)]
             values = [t[0] / (t[1] + penalty) if t[1] + penalty > 0 else 0.0 for t in (n.total for n in nodes)]
             self.trees[m].append(_finished_tree(kept, values))
-            self.pending[m].append(_routes(kept, self.p, values))
+            grown.append(_routes(kept, self.p, values))
         self._new_trees()
         if self.finished:
             self.close()
-        elif len(self.pending[self.models[0]]) == self.refresh:
-            self._update_predictions()
+        else:
+            self._add_trees(grown)
 
     def _taken(self, nodes: list[Node]) -> tuple[list[int], list[int]]:
         """The nodes split so far in strict order, and those whose children must be known to go on."""
@@ -548,31 +543,26 @@ class Growth:
             threshold, feature = 0.5, self.layout.offsets[c - self.p] + cut
         return Split(gain, c, cut, feature, float(threshold), left, (total - left[0], rows - left[1]))
 
-    def _update_predictions(self) -> None:
-        models, pending, first = self.models, self.pending, 3 + self.p + self.q
-        columns, lr, names = self.p + self.q, float(self.params["learning_rate"]), self.table.columns
+    def _add_trees(self, grown: list[dict]) -> None:
+        """Add the values of every model's new tree to the running predictions."""
+        rate = float(self.params["learning_rate"])
 
-        def fn(batches):
-            import pyarrow as pa
+        def add(block):
+            *rest, bins, predicted = block
+            return *rest, bins, predicted + rate * np.array([tree["value"][_node_of(tree, bins)] for tree in grown])
 
-            for b in batches:
-                bins, arrays = _columns(b, 3, columns).astype(np.int64), [b.column(i) for i in range(first)]
-                for i, m in enumerate(models):
-                    total = b.column(first + i).to_numpy().copy()
-                    for tree in pending[m]:
-                        total += lr * tree["value"][_node_of(tree, bins)]
-                    arrays.append(pa.array(total))
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-        previous, self.version = self.table, self.version + 1
-        self.table = self._write(previous.mapInArrow(fn, previous.schema))
-        previous.unpersist()
-        # The new version is written in full, so the one it replaced is no longer read.
-        remove_own_folder(self.spark, f"{self.work}/v{self.version - 1}")
-        self.pending = {m: [] for m in models}
+        self.stale.append(self.blocks)  # the next pass still reads them
+        self.blocks = self.blocks.map(add).persist(StorageLevel.MEMORY_AND_DISK)
+        self.unwritten += 1
+        if self.unwritten == self.refresh:
+            self.stale.append(self.blocks)
+            self.version, self.unwritten = self.version + 1, 0
+            self.blocks = self._write(self.spark.createDataFrame(self.blocks.map(lambda block: (pickle.dumps(block),)), "block binary"))
+            # The new version is written in full, so the one it replaced is no longer read.
+            remove_own_folder(self.spark, f"{self.work}/v{self.version - 1}")
 
     def close(self) -> None:
-        self.table.unpersist()
+        self.blocks.unpersist()
         remove_own_folder(self.spark, self.work)
 
 
@@ -594,19 +584,12 @@ def _finished_tree(nodes: list[Node], values: list[float]) -> Tree:
 def grow(spark: SparkSession, growths: Sequence[Growth]) -> None:
     """Finish all `growths`. One Spark job a pass serves every one that is still growing."""
     while active := [x for x in growths if not x.finished]:
-        passes, ends = [], [0]
-        for x in active:
-            part, end = x.histograms(ends[-1])
-            passes.append(part)
-            ends.append(end)
-        found = reduce(DataFrame.union, passes)
-        if sum(x.tasks * (z - a) for x, a, z in zip(active, ends, ends[1:])) > DIRECT_MERGE_LIMIT:
-            found = found.groupBy("key").agg(F.sum("g").alias("g"), F.sum("n").alias("n"), F.sum("r2").alias("r2"))
-        found = found.toArrow()
-        key = found.column("key").to_numpy()
-        g, n, r2 = (np.bincount(key, found.column(c).to_numpy(), ends[-1]) for c in ("g", "n", "r2"))
-        for x, a, z in zip(active, ends, ends[1:]):
-            x.accept(g[a:z], n[a:z], r2[a:z])
+        passes = [x.histograms(i) for i, x in enumerate(active)]
+        found = spark.sparkContext.union(passes)
+        # Many tasks' histograms are added up in tasks first.
+        found = found.treeReduce(_added, depth=1 if found.getNumPartitions() <= 64 else 2)
+        for i, x in enumerate(active):
+            x.accept(*found[i])
 
 
 def boosting_table(state, df: DataFrame, label: str, id_col: str, fold) -> DataFrame:
