@@ -163,15 +163,27 @@ class BoostedTrees:
             out += self.learning_rate * tree_values(t, rows)
         return out
 
-    def importance(self) -> list[float]:
-        """Share of the total squared-error reduction of all splits, per feature."""
-        imp = np.zeros(self.n_features)
+    def split_gains(self) -> tuple[np.ndarray, np.ndarray]:
+        """Number of splits and their total gain, per feature."""
+        splits, gains = np.zeros(self.n_features, np.int64), np.zeros(self.n_features)
         for t in self.trees:
             for f, g in zip(t.feature, t.gain):
                 if f >= 0:
-                    imp[f] += g
-        total = imp.sum()
-        return list(imp / total) if total > 0 else list(imp)
+                    splits[f] += 1
+                    gains[f] += g
+        return splits, gains
+
+    def importance(self) -> list[float]:
+        """Per feature, the measure that is usual for the kind of model.
+
+        The share of the total gain of all splits; for 'xgboost' the share of
+        the mean gain per split; for 'lightgbm' the number of splits.
+        """
+        splits, gains = self.split_gains()
+        if self.model_type == "lightgbm":
+            return [float(s) for s in splits]
+        measure = gains / np.maximum(splits, 1) if self.model_type == "xgboost" else gains
+        return list(measure / measure.sum()) if measure.sum() > 0 else list(measure)
 
     def raw_prediction(self, state, df: DataFrame) -> Column:
         """The prediction straight from raw columns prepared by `state`, in batch and in streams."""
@@ -603,16 +615,23 @@ def boosting_table(state, df: DataFrame, label: str, id_col: str, fold) -> DataF
 
 def fit_boosted(spark: SparkSession, state, df: DataFrame, label: str, id_col: str, kind: str = "gbdt", params: dict | None = None) -> BoostedTrees:
     """Fit one ensemble on all rows of `df` (labels present)."""
+    return fit_several(spark, state, df, label, id_col, {kind: params})[0]
+
+
+def fit_several(spark: SparkSession, state, df: DataFrame, label: str, id_col: str, kinds: dict[str, dict | None]) -> list[BoostedTrees]:
+    """Fit one ensemble of each kind on all rows of `df`, all in the same passes."""
     created = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    prm = resolve_params(kind, params)
+    settings = {kind: resolve_params(kind, params) for kind, params in kinds.items()}
     table = boosting_table(state, df, label, id_col, F.lit(0))
     stats = table.agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("mean")).collect()[0]
     layout = layout_of(state, numeric_bins(table, len(state.numeric)))
-    growth = Growth(spark, table, layout, [0], {0: float(stats["mean"])}, prm)
-    grow(spark, [growth])
-    trees = growth.trees
-    return BoostedTrees(kind, dict(params or {}), float(stats["mean"]), float(prm["learning_rate"]), trees[0], state.feature_names, int(stats["n"]), created,
-                        _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+    growths = [Growth(spark, table, layout, [0], {0: float(stats["mean"])}, prm) for prm in settings.values()]
+    grow(spark, growths)
+    fitted = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return [
+        BoostedTrees(kind, dict(kinds[kind] or {}), float(stats["mean"]), float(prm["learning_rate"]), growth.trees[0], state.feature_names, int(stats["n"]), created, fitted)
+        for (kind, prm), growth in zip(settings.items(), growths)
+    ]
 
 
 @dataclass

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.functions.missing import present_double
+from tabreg.functions.missing import is_missing, present_double
 from tabreg.operators.preprocess import FeaturePreprocessor, category_counts, detect_roles, literal_map, most_frequent_categories
 from tabreg.operators.selection import feature_columns, select_features as _select
 from tabreg.plans.common import default_preparation, exam_cases, small_frame
@@ -61,6 +61,14 @@ def impute_constant(spark: SparkSession, folder: str) -> DataFrame:
     return _filled_numeric(spark, folder, "constant")
 
 
+def category_fill_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each feature the default preparation fills in the rows it is fitted on, and by which rule."""
+    rows, state = default_preparation(spark, folder)
+    rules = {s.name: state.impute_strategy for s in state.numeric} | {s.name: "most_frequent" for s in state.categorical}
+    counts = rows.agg(*[F.count_if(is_missing(rows, c)).alias(c) for c in rules]).collect()[0]
+    return small_frame(spark, [(c, rule, counts[c]) for c, rule in rules.items()], "column string, rule string, filled bigint")
+
+
 def impute_category(spark: SparkSession, folder: str) -> DataFrame:
     """exam_cases categorical gaps filled with the most frequent training value."""
     rows = labelled_records(spark, folder)
