@@ -6,8 +6,6 @@ indicators of a category that the fitted rows lack count for nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -43,13 +41,8 @@ def _moments(rows: DataFrame) -> Moments:
 
 
 class LeastSquares:
-    """`blocks` may name the positions of each column's indicators, which sharpens the solution."""
-
-    def __init__(self, blocks: Sequence[Sequence[int]] = ()):
-        self.blocks = blocks
-
     def fit(self, rows: DataFrame) -> "LeastSquaresModel":
-        return LeastSquaresModel(*solve(_moments(rows), "lr", None, self.blocks))
+        return LeastSquaresModel(*solve(_moments(rows), "lr"))
 
 
 class LeastSquaresModel:

@@ -6,9 +6,8 @@ the centred moments, a (d+1)^2 matrix whose size does not depend on the
 number of rows:
 
 - 'lr'    minimises sum (y - b - x.w)^2; among all minimisers it returns the w
-          of least norm. The null directions that one-hot blocks always add
-          (each block sums to one) are projected out explicitly, then the
-          remaining system is solved with a pseudo-inverse.
+          of least norm. Null directions, such as those that one-hot blocks
+          always add, are told by correlations and projected out.
 - 'ridge' minimises sum (y - b - x.w)^2 + alpha |w|^2, b unpenalised.
 - 'lasso' minimises sum (y - b - x.w)^2 / (2n) + alpha |w|_1 by cyclic
           coordinate descent on the moments, to a tight tolerance.
@@ -175,22 +174,28 @@ def moment_sums(
     return out
 
 
-def _complement_basis(d: int, blocks: Sequence[Sequence[int]]) -> np.ndarray:
-    """Orthonormal basis of the space orthogonal to each block's all-ones vector."""
-    if not blocks:
-        return np.eye(d)
-    U = np.zeros((d, len(blocks)))
-    for k, b in enumerate(blocks):
-        U[list(b), k] = 1.0
-    q, _ = np.linalg.qr(U, mode="complete")
-    return q[:, len(blocks):]
+def _least_norm(C: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The solution of C w = c of least norm, for a covariance matrix C without zero columns.
+
+    Which directions are null is decided on correlations, so a category keeps
+    its coefficient however rare it is. One-hot blocks always add some: each
+    block's indicators sum to one.
+    """
+    scale = 1.0 / np.sqrt(np.diag(C))
+    values, vectors = np.linalg.eigh(C * np.outer(scale, scale))
+    real = values > 1e-12 * values[-1]
+    w = scale * (vectors[:, real] @ ((vectors[:, real].T @ (scale * c)) / values[real]))
+    if real.all():
+        return w
+    null = scale[:, None] * vectors[:, ~real]
+    basis, _ = np.linalg.qr(null / np.linalg.norm(null, axis=0))
+    return w - basis @ (basis.T @ w)
 
 
 def solve(
     m: Moments,
     kind: str = "lr",
     params: dict | None = None,
-    blocks: Sequence[Sequence[int]] = (),
 ) -> tuple[float, np.ndarray]:
     """Intercept and coefficients in the original (unshifted) coordinates."""
     params = dict(params or {})
@@ -205,20 +210,13 @@ def solve(
         # Uncentred problem in the original coordinates.
         raw = m.S / m.n + np.outer(m.shift, mean) + np.outer(mean, m.shift) + np.outer(m.shift, m.shift)
         Cxx, Cxy = raw[:d, :d], raw[:d, d]
-        blocks = ()
     if kind == "lr":
-        # Exactly-zero columns (a category absent from these rows) and the
-        # one-hot sum directions are null directions; drop them, then solve.
-        live = np.where(np.abs(np.diag(Cxx)) > 0.0)[0]
+        # Constant columns, such as a category absent from these rows, count for nothing.
+        # Their variance is zero up to rounding.
+        live = np.where(np.diag(Cxx) > 1e-14 * np.diag(m.S)[:d] / m.n)[0]
         w = np.zeros(d)
         if len(live):
-            live_set = {int(i): k for k, i in enumerate(live)}
-            sub_blocks = [[live_set[i] for i in b if i in live_set] for b in blocks]
-            sub_blocks = [b for b in sub_blocks if len(b) > 0 and _block_is_complete(b, Cxx[np.ix_(live, live)])]
-            Q = _complement_basis(len(live), sub_blocks)
-            A = Q.T @ Cxx[np.ix_(live, live)] @ Q
-            rhs = Q.T @ Cxy[live]
-            w[live] = Q @ (np.linalg.pinv(A, rcond=1e-10, hermitian=True) @ rhs)
+            w[live] = _least_norm(Cxx[np.ix_(live, live)], Cxy[live])
     elif kind == "ridge":
         alpha = float(params.get("alpha", 1.0))
         w = np.linalg.solve(m.n * Cxx + alpha * np.eye(d), m.n * Cxy)
@@ -233,14 +231,6 @@ def solve(
     return float(b), w
 
 
-def _block_is_complete(block, Cxx) -> bool:
-    """A block's ones vector is a null direction only when each row has one indicator set."""
-    u = np.zeros(Cxx.shape[0])
-    u[block] = 1.0
-    scale = max(float(np.max(np.abs(np.diag(Cxx)))), 1e-300)
-    return float(np.linalg.norm(Cxx @ u)) <= 1e-9 * scale * max(1.0, np.sqrt(len(block)))
-
-
 def _lasso_cd(Cxx: np.ndarray, Cxy: np.ndarray, alpha: float, max_iter: int, tol: float) -> np.ndarray:
     """Coordinate descent on 0.5 w'Cxx w - w'Cxy + alpha |w|_1."""
     d = len(Cxy)
@@ -423,15 +413,6 @@ def load_metadata(spark: SparkSession, path: str) -> dict:
     return spark.read.parquet(f"{path}/metadata").collect()[0].asDict()
 
 
-def block_indices(state) -> list[list[int]]:
-    """Positions of each categorical column's indicators in the prepared layout."""
-    blocks, pos = [], len(state.numeric)
-    for s in state.categorical:
-        blocks.append(list(range(pos, pos + len(s.vocabulary))))
-        pos += len(s.vocabulary)
-    return blocks
-
-
 def fit_linear(
     state,
     df: DataFrame,
@@ -444,5 +425,5 @@ def fit_linear(
     created = _now()
     y = F.col(f"`{label}`").cast("double")
     m = moment_sums(state, df, y, y_shift or 0.0)[None]
-    b, w = solve(m, kind, params, block_indices(state))
+    b, w = solve(m, kind, params)
     return LinearModel(kind, dict(params or {}), b, [float(v) for v in w], state.feature_names, int(m.n), created, _now())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabreg.functions.folds import check_folds, hash_fold
 from tabreg.session import run_folder
 from tabreg.functions.metrics import check_metrics, evaluate
-from tabreg.operators.linear import LinearModel, Moments, _now, block_indices, indexed_frame, indexed_prediction, moment_sums, solve
+from tabreg.operators.linear import LinearModel, Moments, _now, indexed_frame, indexed_prediction, moment_sums, solve
 
 
 @dataclass
@@ -63,13 +63,12 @@ def cross_validate_linear(
     total = None
     for m in per_fold.values():
         total = m if total is None else total + m
-    blocks = block_indices(state)
     models = {}
     for f in range(1, k + 1):
-        b, w = solve(total - per_fold[f], kind, params, blocks)
+        b, w = solve(total - per_fold[f], kind, params)
         models[f] = LinearModel(kind, dict(params or {}), b, list(map(float, w)), state.feature_names, int((total - per_fold[f]).n), created, _now())
     created_final = _now()
-    b, w = solve(total, kind, params, blocks)
+    b, w = solve(total, kind, params)
     final = LinearModel(kind, dict(params or {}), b, list(map(float, w)), state.feature_names, int(total.n), created_final, _now())
     scored = frame.select(
         "id",

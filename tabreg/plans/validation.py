@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.folds import balanced_folds, check_folds, hash_fold, id_hash
 from tabreg.functions.metrics import evaluate
-from tabreg.operators.linear import block_indices, fit_linear, fold_sse, solve
+from tabreg.operators.linear import fit_linear, fold_sse, solve
 from tabreg.operators.preprocess import FeaturePreprocessor
 from tabreg.plans.common import default_preparation, small_frame
 from tabreg.plans.crossval import cross_validate_linear, fold_moments
@@ -101,13 +101,12 @@ def ridge_alpha_search(spark: SparkSession, folder: str, alphas=(0.01, 0.1, 1.0,
     total = None
     for m in per_fold.values():
         total = m if total is None else total + m
-    blocks = block_indices(state)
     # Each fold's squared error follows from that fold's own moments, so no scoring pass is needed.
     table = []
     for f in range(1, 6):
         row = {}
         for a_i, alpha in enumerate(alphas):
-            b, w = solve(total - per_fold[f], "ridge", {"alpha": alpha}, blocks)
+            b, w = solve(total - per_fold[f], "ridge", {"alpha": alpha})
             row[f"rmse{a_i}"] = math.sqrt(max(fold_sse(per_fold[f], b, w), 0.0) / per_fold[f].n)
         table.append(row)
     out = []

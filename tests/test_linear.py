@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.operators.linear import fit_linear, lasso_objective, moment_sums, solve, block_indices
+from tabreg.operators.linear import Moments, fit_linear, lasso_objective, moment_sums, solve
 from tabreg.operators.preprocess import FeaturePreprocessor
 
 
@@ -69,7 +69,7 @@ def test_lasso_reaches_the_minimum(spark):
     df = _random_frame(spark, seed=2)
     st = FeaturePreprocessor(["x1", "x2"], ["c", "g"]).fit(df)
     mom = moment_sums(st, df, F.col("y"))[None]
-    b, w = solve(mom, "lasso", {"alpha": 0.1}, block_indices(st))
+    b, w = solve(mom, "lasso", {"alpha": 0.1})
     best = lasso_objective(mom, b, w, 0.1)
     rng = np.random.default_rng(0)
     for _ in range(200):
@@ -92,3 +92,15 @@ def test_scoring_plan_has_no_exchange_or_python(spark):
     m = fit_linear(st, df, "y")
     plan = df.select("id", m.raw_prediction(st, df).alias("p"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_a_very_rare_category_keeps_its_coefficient():
+    """Moments of 10**11 rows in three categories with means 10, 20 and 50; the last has one row."""
+    counts, means = np.array([5e10, 5e10 - 1, 1.0]), np.array([10.0, 20.0, 50.0])
+    S = np.zeros((4, 4))
+    S[:3, :3] = np.diag(counts)
+    S[:3, 3] = S[3, :3] = counts * means
+    S[3, 3] = (counts * means**2).sum()
+    b, w = solve(Moments(counts.sum(), np.append(counts, (counts * means).sum()), S, np.zeros(4)))
+    assert np.allclose(b + w, means, atol=1e-3)
+    assert abs(w.sum()) < 1e-3  # of least norm
