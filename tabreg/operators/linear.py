@@ -291,7 +291,7 @@ def indexed_prediction(models: dict, state, fold: Column) -> Column:
     keys = sorted(models)
     k = len(keys)
     pos = F.coalesce(
-        F.element_at(F.create_map(*[x for f in keys for x in (F.lit(f), F.lit(i))]), fold), F.lit(0)
+        F.element_at(F.create_map(*[x for i, f in enumerate(keys) for x in (F.lit(f), F.lit(i))]), fold), F.lit(0)
     ) if keys != list(range(1, k + 1)) else fold - 1
     def arr(vals):
         return F.array(*[F.lit(float(v)) for v in vals])
