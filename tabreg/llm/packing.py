@@ -29,7 +29,9 @@ CAPACITY = 2048
 SEPARATOR = 0
 VOCABULARY = "word_bpe_49k.json"
 _MEMO = 800_000
-_SLOTS = 64
+_PER_SLOT = 100_000  # pieces of one length that a task ranks together
+_RUN = 10_000  # longest run of places listed from one row
+_PER_TASK = 1_000_000  # places listed by one task
 
 
 class WordEncoder(dict):
@@ -200,21 +202,38 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFram
     result. Only `doc_id` and `text` are read.
     """
     cut = written(pieces(docs, vocabulary, capacity), "pieces")
-    slot = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(_SLOTS))
-    slots = cut.groupBy("length", slot.alias("slot")).agg(F.count("*").alias("n"))
     histogram = np.zeros(capacity + 1, np.int64)
-    for r in slots.groupBy("length").agg(F.sum("n").alias("n")).collect():
+    for r in cut.groupBy("length").agg(F.count("*").alias("n")).collect():
         histogram[r.length] = r.n
     plan = cut.sparkSession.createDataFrame(packing_plan(histogram), "length long, first long, times long, base long, offset long")
-    places = plan.select("length", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("k"), "first", "base", "offset").select(
+    ranked = _ranked(cut, histogram)
+    return ranked.join(places(plan, int(histogram.sum())), ["length", "rank"]).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def places(plan: DataFrame, total: int) -> DataFrame:
+    """(length, rank, sequence_id, offset) for each of the `total` places of a packing plan.
+
+    A plan row may stand for any number of places, so it is first split into
+    runs of at most _RUN, which are dealt out to tasks before they are listed.
+    """
+    runs = plan.select("*", F.explode(F.sequence(F.lit(0), F.col("times") - 1, F.lit(_RUN))).alias("skip"))
+    runs = runs.repartition(1 + total // _PER_TASK, "length", "first", "skip")
+    run = F.sequence("skip", F.least(F.col("skip") + _RUN, "times") - 1)
+    return runs.select("length", "first", "base", "offset", F.explode(run).alias("k")).select(
         "length", (F.col("first") + F.col("k")).alias("rank"), (F.col("base") + F.col("k")).alias("sequence_id"), "offset"
     )
-    before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = slots.select("length", "slot", before.alias("before"))
+
+
+def _ranked(cut: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number the pieces of each length from 0 as `rank`, in slots of about _PER_SLOT pieces."""
+    slots = [(n, int(1 + histogram[n] // _PER_SLOT)) for n in np.flatnonzero(histogram).tolist()]
+    sizes = cut.sparkSession.createDataFrame(slots, "length long, slots long")  # at most one row per length
+    dealt = cut.join(F.broadcast(sizes), "length").withColumn("slot", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), "slots")).drop("slots")
+    earlier = Window.partitionBy("length").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("length", "slot").agg(F.count("*").alias("n")).select("length", "slot", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "slot").orderBy("doc_id", "piece", "ids_crc32"))
-    ranked = cut.withColumn("slot", slot).withColumn("within", within).join(F.broadcast(starts), ["length", "slot"])  # at most capacity x _SLOTS rows
-    ranked = ranked.withColumn("rank", F.col("before") + F.col("within") - 1)
-    return ranked.join(places, ["length", "rank"]).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    # One row per slot is broadcast: the number of lengths and one more for every _PER_SLOT pieces.
+    return dealt.withColumn("within", within).join(F.broadcast(starts), ["length", "slot"]).withColumn("rank", F.col("before") + F.col("within") - 1)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

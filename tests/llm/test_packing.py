@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabreg.llm.packing import VOCABULARY, pack, packing_plan
+from tabreg.llm import packing
+from tabreg.llm.packing import VOCABULARY, pack, packing_plan, places
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +20,10 @@ def vocabulary():
     return os.path.join(folder, VOCABULARY)
 
 
-def test_every_piece_has_its_place_and_its_tokens(spark, vocabulary):
+@pytest.mark.parametrize("bound", [None, 7])
+def test_every_piece_has_its_place_and_its_tokens(spark, vocabulary, monkeypatch, bound):
+    for name in ("_PER_SLOT", "_RUN", "_PER_TASK") if bound else ():
+        monkeypatch.setattr(packing, name, bound)
     rng = random.Random(2)
     made_up = ["", None, "Ünï cödé é", "a\x1cb \x85 c", "x <|endoftext|> y<|endoftext|>", "don't you're 12345 ###&&&", "DON'T It'S 'Sir x'd'm'LL \\ a\x01b \x7f", "word " * 300]
     texts = made_up + [" ".join(rng.choices(["alpha", "Beta,", "gamma!", "δελτα", "token-izer"], k=rng.randint(0, 60))) for _ in range(150)]
@@ -64,3 +69,17 @@ def test_plans_are_whole_and_tight(seed):
     assert max(fill.values()) <= capacity
     least = max(-(-int(lengths.sum()) // capacity), int((lengths > capacity / 2).sum()))
     assert len(fill) <= 1.01 * least + 3
+
+
+def test_places_of_ten_billion_pieces_are_split_into_short_runs(spark):
+    total = 10**10
+    histogram = np.zeros(2049, np.int64)
+    histogram[2048] = total
+    plan = packing_plan(histogram)
+    assert len(plan) == 1 and plan["times"][0] == total
+    frame = spark.createDataFrame(plan, "length long, first long, times long, base long, offset long")
+    listed = places(frame, total)
+    assert listed.rdd.getNumPartitions() > 1000
+    runs = frame.select(F.size(F.sequence(F.lit(0), F.col("times") - 1, F.lit(packing._RUN))))
+    assert runs.first()[0] == total // packing._RUN
+    assert len(listed.limit(5).collect()) == 5
