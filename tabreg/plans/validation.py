@@ -11,6 +11,7 @@ from tabreg.functions.folds import balanced_folds, check_folds, hash_fold, id_ha
 from tabreg.functions.metrics import evaluate
 from tabreg.operators.linear import fit_linear, fold_sse, solve
 from tabreg.operators.preprocess import FeaturePreprocessor
+from tabreg.operators.quantiles import exact_quantiles
 from tabreg.plans.common import default_preparation, small_frame
 from tabreg.plans.crossval import cross_validate_linear, fold_moments
 from tabreg.plans.training import cross_validate_refit
@@ -61,16 +62,20 @@ def cv_score(spark: SparkSession, folder: str, scoring: str = "neg_mean_squared_
     per_fold = {
         "rmse": F.sqrt(F.avg(e * e)),
         "mae": F.avg(F.abs(e)),
-        "r2": None,
         "mape_all": F.avg(F.abs(e) / F.greatest(F.abs(F.col("label")), F.lit(2.220446049250313e-16))),
-        "medae": F.median(F.abs(e)),
-        "evs": 1 - F.var_pop(e) / F.var_pop(F.col("label")),
+        "evs": F.when(F.var_pop("label") > 0, 1 - F.var_pop(e) / F.nullif(F.var_pop("label"), F.lit(0.0))).otherwise(F.when(F.var_pop(e) == 0, 1.0).otherwise(0.0)),
     }
     if metric == "r2":
         table = evaluate(cv.scored, "label", "prediction", ["r2"], group_by=["fold"]).withColumnRenamed("r2", "score")
-    else:
+    elif metric != "medae":
         table = cv.scored.groupBy("fold").agg(per_fold[metric].alias("score"))
-    scores = [float(r["score"]) for r in sorted(table.collect(), key=lambda r: r["fold"])]
+    if metric == "medae":
+        names = [f"fold{f}" for f in range(1, 6)]
+        errors = cv.scored.select(*[F.when(F.col("fold") == f, F.abs(e)).alias(n) for f, n in enumerate(names, 1)])
+        medians, _ = exact_quantiles(errors, names, [0.5])
+        scores = [float(medians[(n, 0.5)]) for n in names]
+    else:
+        scores = [float(r["score"]) for r in sorted(table.collect(), key=lambda r: r["fold"])]
     mean = sum(scores) / len(scores)
     std = math.sqrt(sum((s - mean) ** 2 for s in scores) / len(scores))
     return small_frame(
