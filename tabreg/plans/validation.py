@@ -135,7 +135,9 @@ def holdout_split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     ids = labelled_records(spark, folder).groupBy(holdout_side().alias("split"), F.col(ID).alias("id")).agg(F.count(F.lit(1)).alias("n"))
     sides = small_frame(spark, [("train",), ("holdout",)], "split string")
     count = [F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_distinct("id").alias("ids")]
-    return sides.join(ids, "split", "left").groupBy("split").agg(*count).union(ids.select(F.lit("all").alias("split"), "id", "n").agg(F.lit("all"), *count))
+    # Counted before the join, which would gather all ids of a side in one task.
+    counted = sides.join(ids.groupBy("split").agg(*count), "split", "left").na.fill(0, ["rows", "ids"])
+    return counted.union(ids.select(F.lit("all").alias("split"), "id", "n").agg(F.lit("all"), *count))
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
