@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 import pytest
 
-from tabreg.operators.boosting import fit_boosted
+from tabreg.operators.boosting import Growth, fit_boosted
 from tabreg.operators.preprocess import FeaturePreprocessor
 
 
@@ -115,3 +115,17 @@ def test_leafwise_trees_split_one_best_leaf_at_a_time(spark):
         for leaf in leaves:
             total[leaf] += 0.1 * r[leaf].mean()
     assert np.allclose([got[i] for i in range(150)], total, atol=1e-9)
+
+
+def test_one_of_two_siblings_is_measured(spark, monkeypatch):
+    sizes, accept = [], Growth.accept
+
+    def spy(self, g, n, *rest):
+        sizes.append(g.size)
+        accept(self, g, n, *rest)
+
+    monkeypatch.setattr(Growth, "accept", spy)
+    df = spark.createDataFrame([(i, float(i), float(i * i)) for i in range(16)], "id long, x double, y double")
+    m, _ = _predict(spark, "gbdt", {"n_estimators": 1, "max_depth": 3}, df, ["x"])
+    assert sum(f >= 0 for f in m.trees[0].feature) == 7
+    assert sizes == [16, 16, 32]  # 16 bins of one, one and two nodes
