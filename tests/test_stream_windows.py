@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabreg.operators.linear import fit_linear
 from tabreg.operators.preprocess import FeaturePreprocessor
+from tabreg.plans import streams
 from tabreg.plans.bundle import Bundle, save_bundle
 from tabreg.sources.tables import stream_location
 from tabreg.streaming.scoring import read_predictions, score_stream
@@ -101,3 +102,16 @@ def test_a_table_of_one_file_and_a_folder_can_both_be_streamed(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("one_file").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("one_file").count() == spark.read.parquet(str(tmp_path / "one.parquet")).count()
+
+
+def test_many_small_files_share_a_micro_batch(spark, tmp_path, bundle):
+    rows = _requests()
+    for k in range(4):
+        spark.createDataFrame(rows[k::4], SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/score_requests.parquet")
+    together = streams._run(spark, str(tmp_path), bundle)
+    apart = str(tmp_path / "apart")
+    score_stream(spark, f"{tmp_path}/score_requests.parquet", spark.read.parquet(f"{tmp_path}/score_requests.parquet").schema, bundle, apart, str(tmp_path / "state"), bytes_per_trigger=1)
+    batches = [spark.read.parquet(f"{out}/predictions").select("epoch").distinct().count() for out in (together, apart)]
+    assert batches == [1, 4]
+    one, four = (sorted(r["request_id"] for r in read_predictions(spark, out).collect()) for out in (together, apart))
+    assert one == four == sorted({r[0] for r in rows})
