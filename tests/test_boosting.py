@@ -3,7 +3,8 @@ import itertools
 import numpy as np
 import pytest
 
-from tabreg.operators.boosting import Growth, fit_boosted
+from tabreg.operators import boosting
+from tabreg.operators.boosting import Growth, Node, Split, fit_boosted
 from tabreg.operators.preprocess import FeaturePreprocessor
 
 
@@ -129,3 +130,23 @@ def test_one_of_two_siblings_is_measured(spark, monkeypatch):
     m, _ = _predict(spark, "gbdt", {"n_estimators": 1, "max_depth": 3}, df, ["x"])
     assert sum(f >= 0 for f in m.trees[0].feature) == 7
     assert sizes == [16, 16, 32]  # 16 bins of one, one and two nodes
+
+
+def test_rows_stop_above_nodes_that_a_pass_does_not_ask_about():
+    split = lambda cut: Split(1.0, 0, cut, 0, 0.0, (0.0, 1), (0.0, 1))
+    nodes = [Node((0.0, 8), 0, split=split(3), children=(1, 2))]
+    nodes += [Node((0.0, 4), 1, split=split(cut), children=pair, parent=0) for cut, pair in ((1, (3, 4)), (5, (5, 6)))]
+    nodes += [Node((0.0, 2), 2, parent=i) for i in (1, 1, 2, 2)]
+    bins = np.arange(8)[None, :]
+    assert list(boosting._node_of(boosting._routes(nodes, 1), bins, 8)) == [3, 3, 4, 4, 5, 5, 6, 6]
+    some = boosting._routes(nodes, 1, through=boosting._ancestors(nodes, [5, 6]))
+    assert list(boosting._node_of(some, bins, 8)) == [1, 1, 1, 1, 5, 5, 6, 6]
+
+
+def test_old_residuals_are_removed_once(spark, monkeypatch):
+    removed, remove = [], boosting.remove_own_folder
+    monkeypatch.setattr(boosting, "remove_own_folder", lambda spark, path: (removed.append(path), remove(spark, path)))
+    df = spark.range(30_000).selectExpr("id", "double(id % 7) x", "double(id % 7 * (id % 7)) y")
+    m, _ = _predict(spark, "gbdt", {"n_estimators": 22, "max_depth": 2}, df, ["x"])
+    assert len(m.trees) == 22
+    assert len(removed) == len(set(removed)) == 3  # the first table and two checkpoints
