@@ -143,10 +143,16 @@ def test_rows_stop_above_nodes_that_a_pass_does_not_ask_about():
     assert list(boosting._node_of(some, bins, 8)) == [1, 1, 1, 1, 5, 5, 6, 6]
 
 
-def test_old_residuals_are_removed_once(spark, monkeypatch):
-    removed, remove = [], boosting.remove_own_folder
+def test_small_tables_take_few_tasks_and_old_residuals_are_removed_once(spark, monkeypatch):
+    tasks, removed, accept, remove = set(), [], Growth.accept, boosting.remove_own_folder
+
+    def spy(self, *sums):
+        tasks.add(self.blocks.getNumPartitions())
+        accept(self, *sums)
+
+    monkeypatch.setattr(Growth, "accept", spy)
     monkeypatch.setattr(boosting, "remove_own_folder", lambda spark, path: (removed.append(path), remove(spark, path)))
     df = spark.range(30_000).selectExpr("id", "double(id % 7) x", "double(id % 7 * (id % 7)) y")
     m, _ = _predict(spark, "gbdt", {"n_estimators": 22, "max_depth": 2}, df, ["x"])
-    assert len(m.trees) == 22
+    assert len(m.trees) == 22 and tasks == {1}
     assert len(removed) == len(set(removed)) == 3  # the first table and two checkpoints
