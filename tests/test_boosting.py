@@ -156,3 +156,17 @@ def test_small_tables_take_few_tasks_and_old_residuals_are_removed_once(spark, m
     m, _ = _predict(spark, "gbdt", {"n_estimators": 22, "max_depth": 2}, df, ["x"])
     assert len(m.trees) == 22 and tasks == {1}
     assert len(removed) == len(set(removed)) == 3  # the first table and two checkpoints
+
+
+def test_categories_counted_together_keep_their_own_sums_and_splits():
+    rng, sizes = np.random.default_rng(3), [9, 4, 3, 500, 2]
+    bins, r = [rng.integers(0, size, 400) for size in sizes], rng.normal(size=400)
+    stored = boosting.stored_columns(sizes, 1)
+    assert [s.columns for s in stored] == [[0], [1, 2], [3, 4]]
+    joined = [s.joined(bins) for s in stored]
+    for s, column in zip(stored, joined):
+        for c, sums in s.apart(np.bincount(column, r, s.size)):
+            assert np.allclose(sums[0], np.bincount(bins[c], r, sizes[c]))
+    for c in range(1, 5):
+        nodes = [Node((0.0, 400), 0, split=Split(1.0, c, 1, c, 0.5, (0.0, 1), (0.0, 1)), children=(1, 2)), *[Node((0.0, 1), 1, parent=0) for _ in range(2)]]
+        assert list(boosting._node_of(boosting._routes(nodes, 1, stored=stored), joined, 400)) == list(np.where(bins[c] != 1, 1, 2))
